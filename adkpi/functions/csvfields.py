@@ -15,8 +15,10 @@ from adkpi.functions.measures import col
 
 _QUOTED = r'"(?:[^"]|"")*"'
 _BARE = r'[^,"][^,]*'
-# One field preceded by the line start or a separator; group 1 is the field.
-FIELD_RE = rf"(?:^|,)({_QUOTED}|{_BARE}|)"
+# One field preceded by its separator; group 1 is the field.  Lines are
+# matched with a separator put in front, so every match is at least one
+# character long and an empty first field is not skipped.
+FIELD_RE = rf",({_QUOTED}|{_BARE}|)"
 # A whole line made only of well-formed fields.
 LINE_RE = rf"^(?:{_QUOTED}|{_BARE}|)(?:,(?:{_QUOTED}|{_BARE}|))*$"
 
@@ -33,7 +35,7 @@ WHOLE_NUMBER_RE = r"^[+-]?\d+(\.0*)?$"
 
 def split_fields(line) -> Column:
     """Array of the line's fields after unquoting (empty array if malformed)."""
-    raw = F.regexp_extract_all(col(line), F.lit(FIELD_RE), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), col(line)), F.lit(FIELD_RE), 1)
     unquoted = F.transform(
         raw,
         lambda f: F.when(

@@ -30,7 +30,7 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     numbering is exact.
     """
     text = (
-        spark.read.option("wholetext", "true").text(path)
+        spark.read.text(path, wholetext=True)
         .select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
