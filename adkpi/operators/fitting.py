@@ -1,20 +1,18 @@
 """Fitted models of spend: response curves and a short-term forecast.
 
-Both fits are closed-form least squares computed with Spark's regression
-aggregates (``regr_slope``, ``regr_intercept``, ``regr_r2``), so a fit is
-one grouped aggregate combined per task, with no model library involved.
+Response curves are closed-form least squares computed with Spark's
+regression aggregates (``regr_slope``, ``regr_intercept``, ``regr_r2``) and
+the forecast uses grouped medians, so each fit is one grouped aggregate
+combined per task, with no model library involved.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adkpi.functions.dates import day_number
 
 CAMPAIGN = ["account", "campaign"]
 
 
-def ratio(actual, fitted):
-    return F.when(fitted > 0, actual / fitted)
 
 
 def roas_response_curves(raw: DataFrame, min_days: int = 10) -> DataFrame:
@@ -45,13 +43,17 @@ def roas_response_curves(raw: DataFrame, min_days: int = 10) -> DataFrame:
     )
 
 
-def spend_forecast(raw: DataFrame, horizon: int = 30, history_days: int = 91, min_days: int = 28) -> DataFrame:
+def spend_forecast(raw: DataFrame, horizon: int = 30, history_days: int = 91, min_days: int = 28,
+                   min_weekday_days: int = 4) -> DataFrame:
     """Forecast daily spend and conversions per platform after the latest date.
 
-    Per platform, a linear trend is fitted to the last ``history_days`` of
-    daily sums and scaled by day-of-week factors (mean ratio of actual to
-    trend per weekday).  Platforms with fewer than ``min_days`` days in that
-    history get no forecast.  Forecasts are floored at zero.
+    Daily platform spend is noisy and has rare very large days, so the
+    forecast is robust: for each platform and weekday, the median of that
+    weekday's daily sums over the last ``history_days`` days; a weekday with
+    fewer than ``min_weekday_days`` points falls back to the platform's
+    overall median.  Platforms with fewer than ``min_days`` days in the
+    history get no forecast.  Medians come from Spark's percentile sketch,
+    one grouped aggregate per level.
     """
     dated = raw.where(F.col("date").isNotNull())
     last = dated.agg(F.max("date").alias("max_d"))
@@ -61,29 +63,26 @@ def spend_forecast(raw: DataFrame, horizon: int = 30, history_days: int = 91, mi
              F.coalesce(F.sum("conversions"), F.lit(0)).cast("double").alias("conv"))
         .crossJoin(F.broadcast(last))
         .where(F.col("date") > F.date_sub("max_d", history_days))
-        .select("*", day_number("date").cast("double").alias("t"), F.dayofweek("date").alias("dow"))
+        .select("*", F.dayofweek("date").alias("dow"))
     )
-    trend = daily.groupBy("platform").agg(
+    level = daily.groupBy("platform").agg(
         F.count(F.lit(1)).alias("n"),
-        F.regr_slope("spend", "t").alias("s_b1"), F.regr_intercept("spend", "t").alias("s_b0"),
-        F.regr_slope("conv", "t").alias("c_b1"), F.regr_intercept("conv", "t").alias("c_b0"),
-        F.avg("spend").alias("s_avg"), F.avg("conv").alias("c_avg"),
+        F.percentile_approx("spend", 0.5, 10_000).alias("s_all"),
+        F.percentile_approx("conv", 0.5, 10_000).alias("c_all"),
     ).where(F.col("n") >= min_days)
-    fitted_s = F.coalesce(F.col("s_b0") + F.col("s_b1") * F.col("t"), F.col("s_avg"))
-    fitted_c = F.coalesce(F.col("c_b0") + F.col("c_b1") * F.col("t"), F.col("c_avg"))
-    season = daily.join(trend, "platform").groupBy("platform", "dow").agg(
-        F.avg(ratio(F.col("spend"), fitted_s)).alias("s_f"),
-        F.avg(ratio(F.col("conv"), fitted_c)).alias("c_f"),
+    weekday = daily.groupBy("platform", "dow").agg(
+        F.count(F.lit(1)).alias("n_dow"),
+        F.percentile_approx("spend", 0.5, 10_000).alias("s_dow"),
+        F.percentile_approx("conv", 0.5, 10_000).alias("c_dow"),
     )
-    future = trend.crossJoin(F.broadcast(last)).select(
+    future = level.crossJoin(F.broadcast(last)).select(
         "*", F.explode(F.sequence(F.date_add("max_d", 1), F.date_add("max_d", horizon))).alias("date")
-    ).select("*", day_number("date").cast("double").alias("t"), F.dayofweek("date").alias("dow"))
-    out = future.join(season, ["platform", "dow"], "left")
-    spend = F.greatest(F.lit(0.0), fitted_s * F.coalesce("s_f", F.lit(1.0)))
-    conv = F.greatest(F.lit(0.0), fitted_c * F.coalesce("c_f", F.lit(1.0)))
+    ).select("*", F.dayofweek("date").alias("dow"))
+    out = future.join(weekday, ["platform", "dow"], "left")
+    enough = F.coalesce(F.col("n_dow"), F.lit(0)) >= min_weekday_days
     return out.select(
         "platform", "date",
         F.datediff("date", "max_d").cast("int").alias("horizon_day"),
-        spend.alias("spend_forecast"),
-        conv.alias("conversions_forecast"),
+        F.when(enough, F.col("s_dow")).otherwise(F.col("s_all")).alias("spend_forecast"),
+        F.when(enough, F.col("c_dow")).otherwise(F.col("c_all")).alias("conversions_forecast"),
     )
