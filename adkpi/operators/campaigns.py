@@ -112,44 +112,55 @@ def top_campaigns_per_day(raw: DataFrame, k: int = 3) -> DataFrame:
 
 
 def global_running_sum(df: DataFrame, order: list[Column], value: str, partitions: int = 64) -> DataFrame:
-    """Add ``rank`` and ``running`` (prefix sum of ``value``) in a global order.
-
-    The rows are range-partitioned on the order, each partition computes its
-    local ranks and sums, and each partition's offset is the total of the
-    partitions before it: a relation with one row per partition, broadcast
-    back.  No task ever holds more than one range of the rows.
+    """Add ``rank``, ``running`` and ``running_before`` of ``value`` in a global order.
+
+    ``running`` is the prefix sum up to and including the row, and
+    ``running_before`` the sum of all rows before it.  The rows are
+    range-partitioned on the order, each partition ranks and sums its own
+    rows, and each partition's offset is the total of the partitions before
+    it: a relation with one row per partition, broadcast back.  No task ever
+    holds more than one range of the rows.  ``_total`` carries the grand
+    total, taken from the same per-partition relation.
     """
     parted = df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id())
     totals = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = totals.select(
         "_pid",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
         F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("_s0"),
+        F.sum("_s").over(everything).alias("_total"),
     )
     local = Window.partitionBy("_pid").orderBy(*order)
     within = parted.select(
         "*",
         F.row_number().over(local).alias("_r"),
         F.sum(value).over(local.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
+        F.coalesce(F.sum(value).over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("_run0"),
     )
     return within.join(F.broadcast(offsets), "_pid").select(
         *[c for c in df.columns],
         (F.col("_n0") + F.col("_r")).cast("int").alias("rank"),
         (F.col("_s0") + F.col("_run")).alias("running"),
+        (F.col("_s0") + F.col("_run0")).alias("running_before"),
+        "_total",
     )
 
 
 def spend_pareto_campaigns(raw: DataFrame, share: float = 0.8, partitions: int = 64) -> DataFrame:
-    """The smallest set of top-spending campaigns making up ``share`` of all spend."""
+    """The smallest set of top-spending campaigns making up ``share`` of all spend.
+
+    Campaigns are in spend order, so the running share only rises until it
+    first reaches ``share``: a campaign belongs to the set exactly when the
+    share of the campaigns before it is still below ``share``.  That test is
+    per row, so no second pass over the ranking is needed.
+    """
     per = raw.groupBy(*CAMPAIGN).agg(F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"))
-    total = per.agg(F.sum("spend").alias("_total"))
-    ranked = global_running_sum(per, rank_order(), "spend", partitions).crossJoin(F.broadcast(total))
-    ranked = ranked.where(F.col("_total") > 0).select(
-        "rank", *CAMPAIGN, "spend", (F.col("running") / F.col("_total")).alias("cum_share")
-    )
-    cut = ranked.where(F.col("cum_share") >= share).agg(F.min("rank").alias("_cut"))
-    return ranked.crossJoin(F.broadcast(cut)).where(F.col("rank") <= F.col("_cut")).drop("_cut")
+    ranked = global_running_sum(per, rank_order(), "spend", partitions)
+    return ranked.where(
+        (F.col("_total") > 0) & (F.col("running_before") / F.col("_total") < share)
+    ).select("rank", *CAMPAIGN, "spend", (F.col("running") / F.col("_total")).alias("cum_share"))
 
 
 def new_campaigns_daily(raw: DataFrame) -> DataFrame:

@@ -59,7 +59,12 @@ def in_period(period: str) -> Column:
 
 def _period_sums(rows: DataFrame, group_cols: Sequence[str], periods) -> DataFrame:
     """Per group and period: spend_raw (NULL if all NULL), spend, conv, rev."""
-    aggs = []
+    return _period_sums_with(rows, periods, {}, group_cols)
+
+
+def _period_sums_with(rows: DataFrame, periods, extra: dict, group_cols: Sequence[str] = ()) -> DataFrame:
+    """_period_sums plus extra named aggregates (``extra`` maps name to expression)."""
+    aggs = [expr.alias(name) for name, expr in extra.items()]
     for p, cond in periods:
         aggs += [
             F.sum(F.when(cond, F.col("spend"))).alias(f"spend_raw_{p}"),
@@ -67,7 +72,7 @@ def _period_sums(rows: DataFrame, group_cols: Sequence[str], periods) -> DataFra
         ]
     grouped = rows.groupBy(*group_cols) if group_cols else rows
     sums = grouped.agg(*aggs)
-    cols = list(group_cols)
+    cols = list(group_cols) + list(extra)
     for p, _ in periods:
         conv = F.coalesce(F.col(f"conv_raw_{p}"), F.lit(0)).cast("bigint")
         cols += [
@@ -152,12 +157,20 @@ def compare_custom_periods(raw: DataFrame, a_start, a_end, b_start, b_end) -> Da
     return _sql_rule_select(sums, (), periods=("a", "b"))
 
 
+WINDOW_DATES = ["l30_start", "l30_end", "p30_start", "p30_end", "max_d"]
+
+
 def _report_base(raw: DataFrame, days: int) -> DataFrame:
-    """Window dates plus report-rule totals and unrounded ratios; one row."""
-    windows = windows_of(raw, days)
-    sums = window_totals(raw, (), days)
-    base = windows.crossJoin(sums)
-    cols = [F.col(c) for c in ["l30_start", "l30_end", "p30_start", "p30_end", "max_d"]]
+    """Window dates plus report-rule totals and unrounded ratios; one row.
+
+    The window dates ride through the same aggregate as the totals: when any
+    row has a date, the latest one lies in the last window, so the joined
+    rows are never empty; when none has, the dates come out NULL.
+    """
+    rows = _windowed_rows(raw, days)
+    periods = [(p, in_period(p)) for p in PERIODS]
+    sums = _period_sums_with(rows, periods, {c: F.max(c) for c in WINDOW_DATES})
+    cols = [F.col(c) for c in WINDOW_DATES]
     for p in PERIODS:
         spend = F.col(f"spend_{p}")
         conv = F.col(f"conv_{p}").cast("double")
@@ -169,7 +182,7 @@ def _report_base(raw: DataFrame, days: int) -> DataFrame:
             F.when(conv > 0, spend / conv).alias(f"cac_{p}"),
             F.when(spend > 0, rev / spend).alias(f"roas_{p}"),
         ]
-    out = base.select(cols)
+    out = sums.select(cols)
     return out.select(
         "*",
         delta_pct("cac_l30", "cac_p30").alias("cac_delta_pct"),

@@ -117,51 +117,60 @@ def change_summary(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def restatement_impact(stored: DataFrame, batch: DataFrame, load_ts=None) -> DataFrame:
+def restatement_impact(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Per date: spend and conversions before and after replaying ``batch``.
 
     rows_added counts every dated batch row (each file's rows are added when
     it is applied).  rows_removed counts, per key, the stored rows the first
     file holding the key removes plus the rows of every earlier file that a
-    later one replaces.
+    later one replaces.  Only stored rows on dates the batch touches are
+    matched against its keys; other dates keep their figures, so no shuffle
+    of the whole stored table is needed.
     """
     dated = with_match_key(batch.where(F.col("date").isNotNull()))
-    per_file = dated.groupBy(*MATCH_KEY, "arrived_at", "file_name").agg(F.count(F.lit(1)).alias("n"))
+    per_file = dated.groupBy(*MATCH_KEY, "arrived_at", "file_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("spend").alias("s"), F.sum("conversions").alias("c")
+    )
     per_key = per_file.groupBy(*MATCH_KEY).agg(
         F.sum("n").alias("added"),
-        F.max_by("n", delivery_order()).alias("last_n"),
+        F.max_by(F.struct("n", "s", "c"), delivery_order()).alias("last"),
+    )
+    touched = per_key.select("date").distinct()
+    stored_t = with_match_key(stored.where(F.col("date").isNotNull())).join(touched, "date", "left_semi")
+    flagged = stored_t.join(per_key.select(*MATCH_KEY, F.lit(True).alias("_hit")), MATCH_KEY, "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    stored_touched = flagged.groupBy("date").agg(
+        F.count_if(hit).alias("stored_removed"),
+        F.sum(F.when(~hit, F.col("spend"))).alias("keep_s"),
+        F.sum(F.when(~hit, F.col("conversions"))).alias("keep_c"),
     )
-    stored_keyed = with_match_key(stored.where(F.col("date").isNotNull()))
-    stored_per_key = stored_keyed.groupBy(*MATCH_KEY).agg(F.count(F.lit(1)).alias("stored_n"))
-    churn = (
-        per_key.join(stored_per_key, MATCH_KEY, "left")
-        .groupBy("date")
-        .agg(
-            F.sum(F.coalesce("stored_n", F.lit(0)) + F.col("added") - F.col("last_n")).alias("rows_removed"),
-            F.sum("added").alias("rows_added"),
-        )
+    batch_d = per_key.groupBy("date").agg(
+        F.sum(F.col("added") - F.col("last.n")).alias("files_removed"),
+        F.sum("added").alias("rows_added"),
+        F.sum("last.s").alias("new_s"),
+        F.sum("last.c").alias("new_c"),
     )
-    after = replay_deliveries(stored, batch, load_ts) if load_ts is not None else None
-    if after is None:
-        after = replay_deliveries(stored, batch, F.current_timestamp())
     before_d = stored.where(F.col("date").isNotNull()).groupBy("date").agg(
         F.sum("spend").alias("spend_before"), F.sum("conversions").alias("conv_before")
     )
-    after_d = after.where(F.col("date").isNotNull()).groupBy("date").agg(
-        F.sum("spend").alias("spend_after"), F.sum("conversions").alias("conv_after")
-    )
-    joined = before_d.join(after_d, "date", "full").join(churn, "date", "left")
-    sb = F.coalesce(F.col("spend_before"), F.lit(0.0))
-    sa = F.coalesce(F.col("spend_after"), F.lit(0.0))
-    removed = F.coalesce(F.col("rows_removed"), F.lit(0)).cast("bigint")
-    added = F.coalesce(F.col("rows_added"), F.lit(0)).cast("bigint")
+    joined = before_d.join(batch_d, "date", "full").join(stored_touched, "date", "left")
+    touched_date = F.col("rows_added").isNotNull()
+
+    def z(c, zero):
+        return F.coalesce(F.col(c), F.lit(zero))
+
+    sb, cb = z("spend_before", 0.0), z("conv_before", 0)
+    sa = F.when(touched_date, z("keep_s", 0.0) + z("new_s", 0.0)).otherwise(sb)
+    ca = F.when(touched_date, z("keep_c", 0) + z("new_c", 0)).otherwise(cb)
+    removed = (z("stored_removed", 0) + z("files_removed", 0)).cast("bigint")
+    added = z("rows_added", 0).cast("bigint")
     return joined.select(
         "date",
         sb.alias("spend_before"),
         sa.alias("spend_after"),
         (sa - sb).alias("spend_change"),
-        F.coalesce(F.col("conv_before"), F.lit(0)).cast("bigint").alias("conv_before"),
-        F.coalesce(F.col("conv_after"), F.lit(0)).cast("bigint").alias("conv_after"),
+        cb.cast("bigint").alias("conv_before"),
+        ca.cast("bigint").alias("conv_after"),
         removed.alias("rows_removed"),
         added.alias("rows_added"),
         ((removed > 0) | (added > 0)).alias("changed"),

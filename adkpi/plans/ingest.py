@@ -106,7 +106,6 @@ def restatement_impact_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.restatement_impact(
         tables.ads_spend_raw(spark, data_dir),
         landing.typed_rows(tables.spend_csv_lines(spark, data_dir)),
-        now_utc(),
     )
 
 

@@ -167,3 +167,48 @@ def test_store_and_stream_loader_equal_the_model(spark, scratch, seed):
         {k: [{**r, "country": r["country"] or None, "platform": r["platform"] or None} for r in v] for k, v in files.items()},
     ))
     assert first == want_text
+
+
+def model_impact(stored, files):
+    """Per date: before/after sums and rows removed/added while applying files in order."""
+    table = list(stored)
+    removed, added = {}, {}
+    for (arrived, name), rows in sorted(files.items()):
+        keys = {model_key(r) for r in rows if r["date"] is not None}
+        for r in table:
+            if r["date"] is not None and model_key(r) in keys:
+                removed[r["date"]] = removed.get(r["date"], 0) + 1
+        table = [r for r in table if r["date"] is None or model_key(r) not in keys]
+        for r in rows:
+            if r["date"] is not None:
+                added[r["date"]] = added.get(r["date"], 0) + 1
+        table += rows
+
+    def sums(rows):
+        out = {}
+        for r in rows:
+            if r["date"] is not None:
+                s, c = out.get(r["date"], (0.0, 0))
+                out[r["date"]] = (s + (r["spend"] or 0.0), c + (r["conversions"] or 0))
+        return out
+
+    before, after = sums(stored), sums(table)
+    return {
+        dt_: (before.get(dt_, (0.0, 0)), after.get(dt_, (0.0, 0)), removed.get(dt_, 0), added.get(dt_, 0))
+        for dt_ in set(before) | set(after)
+    }
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_restatement_impact_equals_the_model(spark, seed):
+    stored, files = random_case(200 + seed)
+    want = model_impact(stored, files)
+    s, b = spark_case(spark, stored, files)
+    got = {r.date.isoformat(): r for r in upsert.restatement_impact(s, b).collect()}
+    assert set(got) == set(want)
+    for day, ((sb, cb), (sa, ca), rem, add) in want.items():
+        r = got[day]
+        assert r.spend_before == pytest.approx(sb) and r.conv_before == cb
+        assert r.spend_after == pytest.approx(sa) and r.conv_after == ca
+        assert (r.rows_removed, r.rows_added, r.changed) == (rem, add, rem > 0 or add > 0)
+        assert r.spend_change == pytest.approx(sa - sb)
