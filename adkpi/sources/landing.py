@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adkpi.functions import csvfields as cf
-from adkpi.schema import COUNT_MEASURES, CSV_COLUMNS, DIMENSIONS, LINES_SCHEMA
+from adkpi.schema import COUNT_MEASURES, CSV_COLUMNS, DIMENSIONS, LINES_SCHEMA, RAW_SCHEMA
 
 # Names used in bad-field lists, in column order.
 CHECKED_FIELDS = ["date", "spend", *COUNT_MEASURES]
@@ -29,13 +29,27 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     time and its 1-based line number.  Files are read whole per task so the
     numbering is exact.
     """
-    text = (
-        spark.read.text(path, wholetext=True)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("value"),
-        )
+    return whole_files_to_lines(spark.read.text(path, wholetext=True))
+
+
+def stream_landing_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream CSV files as they land in a folder, as delivery lines.
+
+    With one file per trigger each micro-batch is exactly one delivery, in
+    the order the files land.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return whole_files_to_lines(reader.text(path, wholetext=True))
+
+
+def whole_files_to_lines(files: DataFrame) -> DataFrame:
+    """One row per whole file (``value``) to one row per line, numbered from 1."""
+    text = files.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value"),
     )
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     return (
@@ -132,6 +146,17 @@ def with_file_validity(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("file_ok", F.max(F.size("bad_fields") > 0).over(w) == F.lit(False))
 
 
+def fill_counts(df: DataFrame) -> DataFrame:
+    """Missing clicks, impressions and conversions become 0; spend stays NULL."""
+    return df.fillna(0, subset=COUNT_MEASURES)
+
+
+def conform_schema(df: DataFrame) -> DataFrame:
+    """The ten CSV columns in table order, cast to the stored types."""
+    types = {f.name: f.dataType for f in RAW_SCHEMA.fields}
+    return df.select([F.col(c).cast(types[c]).alias(c) for c in CSV_COLUMNS])
+
+
 def typed_rows(lines: DataFrame) -> DataFrame:
     """Typed rows of every valid file, counts zero-filled (the CSV scan).
 
@@ -139,11 +164,8 @@ def typed_rows(lines: DataFrame) -> DataFrame:
     with any invalid value contribute no row.
     """
     parsed = with_file_validity(parse_lines(lines)).where("file_ok")
-    return parsed.select(
-        "file_name", "arrived_at", "line_no",
-        "date", *DIMENSIONS, "spend",
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in COUNT_MEASURES],
-    )
+    typed = parsed.select("file_name", "arrived_at", "line_no", *conform_schema(parsed).columns)
+    return fill_counts(typed)
 
 
 def csv_scan(lines: DataFrame) -> DataFrame:

@@ -114,3 +114,31 @@ def test_landing_folder_reader(spark, scratch):
     lines = landing.read_landing_files(spark, folder)
     assert lines.count() == len(DELIVERY)
     assert landing.csv_scan(lines).count() == 6
+
+
+def test_landing_folder_stream(spark, scratch):
+    import os
+
+    from adkpi.plans.store import SpendStore
+    from adkpi.streaming.ingest import start_incremental_ingest
+    from tests.helpers import raw_rows
+
+    folder = os.path.join(scratch, "landing_stream")
+    os.makedirs(folder)
+    # Two deliveries of one key, made up for the test; the later one restates the first.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("h\n2025-07-01,search,A,c1,US,mobile,5.0,1,1,1\n2025-07-02,search,A,c1,US,mobile,1.0,1,1,1\n")
+    os.utime(os.path.join(folder, "a.csv"), (1_000_000_000, 1_000_000_000))
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as fh:
+        fh.write("h\n2025-07-01,search,A,c1,US,mobile,7.0,1,1,1\n")
+    os.utime(os.path.join(folder, "b.csv"), (1_000_000_100, 1_000_000_100))
+    store = SpendStore(spark, os.path.join(scratch, "landing_store")).create(
+        raw_rows(spark, [{"date": "2025-07-01", "spend": 3.0}])
+    )
+    work = os.path.join(scratch, "landing_work")
+    start_incremental_ingest(landing.stream_landing_files(spark, folder), store, work)
+    got = sorted((r.date, r.spend, r.source_file_name) for r in store.read().collect())
+    assert got == [(d("2025-07-01"), 7.0, "b.csv"), (d("2025-07-02"), 1.0, "a.csv")]
+    # A restart finds nothing new and changes nothing.
+    start_incremental_ingest(landing.stream_landing_files(spark, folder), store, work)
+    assert sorted((r.date, r.spend, r.source_file_name) for r in store.read().collect()) == got
