@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adkpi.functions.measures import cac, kpi_columns, revenue, roas
-from adkpi.operators.periods import in_period, windows_of
+from adkpi.operators.periods import in_period, with_windows
 
 CAMPAIGN = ["account", "campaign"]
 PLATFORMS = ["search", "social", "video", "display", "shopping", "audio"]
@@ -70,7 +70,7 @@ def campaign_spend_to_date(raw: DataFrame) -> DataFrame:
 
 def last_window_campaigns(raw: DataFrame) -> DataFrame:
     """Per campaign, zero-filled spend and conversions over the last 30-day window."""
-    rows = _dated(raw).join(F.broadcast(windows_of(raw)), in_period("l30"))
+    rows = with_windows(raw).where(in_period("l30"))
     return _zero_sums(rows.groupBy(*CAMPAIGN))
 
 
@@ -177,7 +177,7 @@ def new_campaigns_daily(raw: DataFrame) -> DataFrame:
 
 def stopped_campaigns(raw: DataFrame) -> DataFrame:
     """Campaigns that spent in the prior window but have no row in the last one."""
-    rows = _dated(raw).crossJoin(F.broadcast(windows_of(raw)))
+    rows = with_windows(raw, restrict=False)
     per = rows.groupBy(*CAMPAIGN).agg(
         F.sum(F.when(in_period("p30"), F.col("spend"))).alias("spend_p30"),
         F.coalesce(F.sum(F.when(in_period("p30"), F.col("conversions"))), F.lit(0)).cast("bigint").alias("conv_p30"),

@@ -7,10 +7,12 @@ on today, and clamped to the earliest date::
     p30_end = l30_start - 1      p30_start = greatest(l30_start - 30, min_d)
 
 When the data spans 30 days or fewer the prior window is inverted and empty
-but still reported.  The bounds are one ungrouped aggregate, so the window
-relation is always exactly one row and is broadcast to every task; the
-window totals are one conditional aggregate over the stored rows, partial
-per task, instead of one scan per figure.
+but still reported.  The bounds are one ungrouped aggregate over the date
+column, resolved before the main query so that the windows become literal
+date filters pushed into the scan; the window totals are then one
+conditional aggregate over the rows of the two windows, partial per task,
+instead of one scan per figure.  Streaming inputs use the lazy one-row
+window relation, broadcast to every task.
 
 Two rule sets exist.  The SQL rules (``compare_30d`` and its breakdowns)
 divide the uncoalesced sums and null a ratio only on a zero denominator.
@@ -18,7 +20,9 @@ The report rules (``compare_30d_report``, ``compare_30d_summary``) read
 NULL totals as 0 and need a strictly positive denominator.
 """
 
+import datetime as _dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +57,64 @@ def windows_of(raw: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     return comparison_windows(date_bounds(raw), days)
 
 
+WINDOW_COLUMNS = ["max_d", "min_d", "l30_start", "l30_end", "p30_start", "p30_end"]
+
+
+@dataclass(frozen=True)
+class Windows:
+    """Resolved window dates (all None when no row has a date)."""
+
+    max_d: _dt.date | None
+    min_d: _dt.date | None
+    l30_start: _dt.date | None
+    l30_end: _dt.date | None
+    p30_start: _dt.date | None
+    p30_end: _dt.date | None
+
+    @property
+    def span(self) -> tuple[_dt.date, _dt.date] | None:
+        """First and last day either window covers, None when there is no data."""
+        if self.max_d is None:
+            return None
+        return min(self.l30_start, self.p30_start), self.l30_end
+
+    def columns(self) -> list[Column]:
+        return [F.lit(getattr(self, c)).cast("date").alias(c) for c in WINDOW_COLUMNS]
+
+
+def resolve_windows(raw: DataFrame, days: int = WINDOW_DAYS) -> Windows:
+    """Compute the window dates now, with one small job over the date column.
+
+    Knowing the dates before planning the main query turns the window test
+    into a filter on literal dates, which Spark pushes into the Parquet scan
+    (row groups outside the windows are skipped, and on a table partitioned
+    by date only the windows' partitions are read).
+    """
+    row = windows_of(raw, days).first()
+    return Windows(**{c: row[c] for c in WINDOW_COLUMNS})
+
+
+def with_windows(raw: DataFrame, days: int = WINDOW_DAYS, restrict: bool = True,
+                 windows: Windows | None = None) -> DataFrame:
+    """Dated rows with the six window columns attached.
+
+    For a batch input the windows are resolved first and attached as
+    literals; with ``restrict`` only rows inside either window are kept, by a
+    filter that reaches the scan.  A streaming input gets the lazy one-row
+    window relation, broadcast, instead.
+    """
+    dated = raw.where(F.col("date").isNotNull())
+    if raw.isStreaming and windows is None:
+        joined = dated.crossJoin(F.broadcast(windows_of(raw, days)))
+        return joined.where(in_period("l30") | in_period("p30")) if restrict else joined
+    w = windows or resolve_windows(raw, days)
+    if restrict:
+        span = w.span
+        dated = dated.where(F.col("date").between(F.lit(span[0]), F.lit(span[1])) if span else F.lit(False))
+    rows = dated.select("*", *w.columns())
+    return rows.where(in_period("l30") | in_period("p30")) if restrict else rows
+
+
 def in_period(period: str) -> Column:
     return F.col("date").between(F.col(f"{period}_start"), F.col(f"{period}_end"))
 
@@ -84,13 +146,9 @@ def _period_sums_with(rows: DataFrame, periods, extra: dict, group_cols: Sequenc
     return sums.select(cols)
 
 
-def _windowed_rows(raw: DataFrame, days: int, keep_window_cols=False) -> DataFrame:
-    """Dated rows inside either window, joined to the one-row window relation."""
-    windows = F.broadcast(windows_of(raw, days))
-    rows = raw.where(F.col("date").isNotNull()).join(
-        windows, in_period("l30") | in_period("p30"), "inner"
-    )
-    return rows
+def _windowed_rows(raw: DataFrame, days: int) -> DataFrame:
+    """Dated rows inside either window, with the window dates attached."""
+    return with_windows(raw, days)
 
 
 def window_totals(raw: DataFrame, group_cols: Sequence[str] = (), days: int = WINDOW_DAYS) -> DataFrame:

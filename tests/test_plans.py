@@ -22,11 +22,11 @@ def test_range_filter_reaches_the_scan(spark, folder):
     assert "ReadSchema: struct<date:date,spend:double,conversions:bigint>" in p
 
 
-def test_flagship_reads_three_columns_and_broadcasts_windows(spark, folder):
+def test_flagship_reads_only_the_windows(spark, folder):
     p = plan(reports.compare_30d(spark, folder))
     assert "ReadSchema: struct<date:date,spend:double,conversions:bigint>" in p
-    assert "BroadcastNestedLoopJoin" in p or "BroadcastExchange" in p
-    assert "SortMergeJoin" not in p
+    assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2025-08-02), LessThanOrEqual(date,2025-09-30)" in p
+    assert "Join" not in p and p.count("Exchange") == 1
 
 
 def test_kpi_daily_is_one_partial_and_one_final_aggregate(spark, folder):
