@@ -10,11 +10,11 @@ with m stored rows and n batch rows ends with exactly those n batch rows.
 Applying deliveries one after another in arrival order has a closed form:
 for each key, the rows of the last delivery holding the key win, and keys
 no delivery holds keep their stored rows.  ``latest_delivery_rows`` computes
-that with one window over the key, so replaying thousands of files is one
-set-based job rather than thousands of sequential rewrites.
+that with one grouped maximum per key, so replaying thousands of files is
+one set-based job rather than thousands of sequential rewrites.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adkpi.schema import CSV_COLUMNS, DIMENSIONS, RAW_COLUMNS
@@ -72,18 +72,17 @@ def latest_delivery_rows(batch: DataFrame) -> DataFrame:
     """Rows that survive applying each file in arrival order.
 
     Dated rows are kept only when their file is the last one holding their
-    key; undated rows are all kept.  One shuffle, by match key.
+    key; undated rows are all kept.  The last file per key is a grouped
+    maximum, combined per task before the shuffle, and joined back on the
+    key, so a key holding a large share of the rows is split by adaptive
+    execution rather than gathered into one task.
     """
     keyed = with_match_key(batch)
-    latest = F.max(delivery_order()).over(Window.partitionBy(*MATCH_KEY))
-    dated = (
-        keyed.where(F.col("date").isNotNull())
-        .withColumn("_latest", latest)
-        .where(delivery_order() == F.col("_latest"))
-        .drop("_latest")
-    )
+    dated = keyed.where(F.col("date").isNotNull())
+    latest = dated.groupBy(*MATCH_KEY).agg(F.max(delivery_order()).alias("_latest"))
+    kept = dated.join(latest, MATCH_KEY).where(delivery_order() == F.col("_latest")).drop("_latest")
     undated = keyed.where(F.col("date").isNull())
-    return dated.unionByName(undated).drop(*MATCH_KEY[1:])
+    return kept.unionByName(undated).drop(*MATCH_KEY[1:])
 
 
 def replay_deliveries(stored: DataFrame, batch: DataFrame, load_ts) -> DataFrame:

@@ -50,23 +50,25 @@ def select_files(lines: DataFrame, file_names) -> DataFrame:
     return lines.where(F.col("file_name").isin(names))
 
 
-def upsert_batch(store: SpendStore, batch: DataFrame, load_ts=None, sequential: bool = False) -> int:
+def upsert_batch(store: SpendStore, batch: DataFrame, load_ts=None, sequential: bool = False,
+                 load_id: str | None = None) -> int:
     """Replace the keys of ``batch`` in ``store`` and add its rows.
 
     ``batch`` holds typed rows with file_name and arrived_at.  With
     ``sequential`` the files are applied one after another in arrival order
     (the latest file holding a key wins); otherwise they form one batch and
-    all their rows are added.  Only touched date partitions are read and
-    rewritten, in one write job.  Returns the number of touched partitions.
+    all their rows are added.  Only the touched date partitions are read and
+    rewritten, and undated rows are added as the load's own folder, all in
+    one write job.  Returns the number of touched dates.
     """
-    load_ts = load_ts or now_utc()
+    load_ts = load_ts if load_ts is not None else now_utc()
     rows = upsert.latest_delivery_rows(batch) if sequential else batch
     dates, undated = touched_dates(rows)
     if not dates and not undated:
         return 0
-    stored = store.read_dates(dates, undated)
-    store.replace_partitions(upsert.replace_by_key(stored, rows, load_ts))
-    return len(dates) + int(undated)
+    stored = store.read_dates(dates)
+    store.replace_partitions(upsert.replace_by_key(stored, rows, load_ts), load_id)
+    return len(dates)
 
 
 def append_batch_rows(store: SpendStore, batch: DataFrame, load_ts=None) -> None:

@@ -12,7 +12,7 @@ A file with any invalid value is rejected whole; ``file_report`` tells, per
 file, whether it loads and where the first bad value sits.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adkpi.functions import csvfields as cf
@@ -140,10 +140,18 @@ def file_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_file_validity(parsed: DataFrame) -> DataFrame:
-    """Add file_ok: true when no data line of the row's file is invalid."""
-    w = Window.partitionBy("file_name")
-    return parsed.withColumn("file_ok", F.max(F.size("bad_fields") > 0).over(w) == F.lit(False))
+def rejected_file_names(parsed: DataFrame) -> DataFrame:
+    """Distinct names of files holding an invalid data line."""
+    return parsed.where(F.size("bad_fields") > 0).select("file_name").distinct()
+
+
+def valid_file_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines of files without any invalid value.
+
+    The rejected file names are a small distinct set, so adaptive execution
+    broadcasts them and the lines themselves are never shuffled.
+    """
+    return parsed.join(rejected_file_names(parsed), "file_name", "left_anti")
 
 
 def fill_counts(df: DataFrame) -> DataFrame:
@@ -163,7 +171,7 @@ def typed_rows(lines: DataFrame) -> DataFrame:
     Columns: file_name, arrived_at, line_no and the ten CSV columns.  Files
     with any invalid value contribute no row.
     """
-    parsed = with_file_validity(parse_lines(lines)).where("file_ok")
+    parsed = valid_file_lines(parse_lines(lines))
     typed = parsed.select("file_name", "arrived_at", "line_no", *conform_schema(parsed).columns)
     return fill_counts(typed)
 

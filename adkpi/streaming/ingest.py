@@ -9,8 +9,14 @@ the date partitions the batch touches are rewritten.
 Per batch id a small commit protocol keeps the load exactly-once across
 restarts: the load time is recorded before the table is written and a done
 marker after it.  A batch with a done marker is skipped; a batch replayed
-after a crash reuses its recorded load time and first drops the rows it
-may already have added, so undated rows are never doubled.
+after a crash reuses its recorded load time, and with it the name of its
+own undated folder, which it rewrites instead of adding to, so undated
+rows are never doubled.  Dated keys are replaced by the same rows again.
+
+Daily KPIs are kept as partial sums partitioned like the store: one row
+per touched date, recomputed from that date's partition, and one partial
+per load for the undated rows, so neither the undated pile nor untouched
+dates are ever read again.
 """
 
 import datetime as _dt
@@ -19,8 +25,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adkpi.operators import models, upsert
-from adkpi.plans.store import SpendStore, touched_dates
+from adkpi.functions.measures import kpi_columns
+from adkpi.operators import upsert
+from adkpi.plans.store import LOAD_PART, SpendStore, touched_dates
 from adkpi.schema import LINES_SCHEMA
 from adkpi.session import path_exists
 from adkpi.sources import landing
@@ -30,21 +37,26 @@ KPI_COLUMNS = ["date", "spend", "conversions", "revenue", "cac", "roas"]
 
 
 class KpiTable:
-    """Daily KPIs kept as Parquet partitioned by date; updated per touched date."""
+    """Daily KPI partial sums, partitioned by date and, for undated rows, by load."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def write_dates(self, kpi_rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, load_id: str) -> None:
+        """Replace the KPI sums of the dates in ``rows``; undated sums become the load's own partial."""
+        sums = rows.groupBy("date").agg(F.sum("spend").alias("spend"), F.sum("conversions").alias("conversions"))
         (
-            kpi_rows.select(KPI_COLUMNS).repartition("date")
+            sums.select("date", "spend", "conversions", F.when(F.col("date").isNull(), F.lit(load_id)).alias(LOAD_PART))
+            .repartition("date")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date").parquet(self.path)
+            .partitionBy("date", LOAD_PART).parquet(self.path)
         )
         self.spark.catalog.refreshByPath(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(KPI_COLUMNS)
+        parts = self.spark.read.parquet(self.path)
+        sums = parts.groupBy("date").agg(F.sum("spend").alias("spend"), F.sum("conversions").alias("conversions"))
+        return sums.select("date", "spend", "conversions", *kpi_columns())
 
 
 class DeliveryLoader:
@@ -69,7 +81,7 @@ class DeliveryLoader:
         spark = batch.sparkSession
         if path_exists(spark, self._marker("done", batch_id)):
             return
-        micros, replayed = self._load_time(spark, batch_id)
+        micros, _ = self._load_time(spark, batch_id)
         load_ts = F.timestamp_micros(F.lit(micros))
         batch = batch.persist()
         try:
@@ -77,13 +89,16 @@ class DeliveryLoader:
             report.where(~F.col("valid")).write.mode("overwrite").parquet(self._marker("rejected", batch_id))
             rows = upsert.latest_delivery_rows(landing.typed_rows(batch))
             dates, undated = touched_dates(rows)
+            load_id = f"load-{micros}"
             if dates or undated:
-                stored = self.store.read_dates(dates, undated)
-                if replayed:
-                    stored = _drop_own_rows(stored, rows, load_ts)
-                self.store.replace_partitions(upsert.replace_by_key(stored, rows, load_ts))
+                stored = self.store.read_dates(dates)
+                self.store.replace_partitions(upsert.replace_by_key(stored, rows, load_ts), load_id)
                 if self.kpi is not None:
-                    self.kpi.write_dates(models.kpi_daily(self.store.read_dates(dates, undated)))
+                    cols = ["date", "spend", "conversions"]
+                    fresh = self.store.read_dates(dates).select(cols).unionByName(
+                        rows.where(F.col("date").isNull()).select(cols)
+                    )
+                    self.kpi.write(fresh, load_id)
             spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").json(
                 self._marker("done", batch_id)
             )
@@ -91,13 +106,6 @@ class DeliveryLoader:
             batch.unpersist()
 
 
-def _drop_own_rows(stored: DataFrame, rows: DataFrame, load_ts) -> DataFrame:
-    """Stored rows minus those this batch added in an earlier, interrupted run."""
-    files = rows.select(F.col("file_name").alias("source_file_name")).distinct().withColumn("_own", F.lit(True))
-    own = F.coalesce(F.col("_own"), F.lit(False)) & (F.col("load_date") == load_ts)
-    return stored.join(files, "source_file_name", "left").where(~own).drop("_own")
-
-
 def landed_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "spend_csv_lines", LINES_SCHEMA)
 

@@ -9,7 +9,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adkpi.operators import models
 from adkpi.plans.ingest import open_store
 from adkpi.schema import QUESTIONS_SCHEMA, REQUESTS_SCHEMA
 from adkpi.session import run_dir
@@ -34,7 +33,7 @@ def streaming_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "streaming_kpi_daily")
     store = open_store(spark, data_dir, os.path.join(work, "ads_spend_raw"))
     kpi = ingest.KpiTable(spark, os.path.join(work, "kpi_daily"))
-    kpi.write_dates(models.kpi_daily(store.read()))
+    kpi.write(store.read(), "initial")
     ingest.start_incremental_ingest(ingest.landed_lines_stream(spark, data_dir), store, work, kpi)
     return kpi.read()
 
