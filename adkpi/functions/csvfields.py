@@ -1,10 +1,10 @@
 """Splitting and typing CSV delivery lines with native string functions.
 
 A delivery line holds ten comma-separated fields.  A field is either bare
-text without commas that does not start with a double quote, or text in
-double quotes in which a doubled quote stands for one quote.  No field holds
-a line break, so each line can be handled on its own and a file can be split
-across tasks freely.
+text, or text in double quotes in which a doubled quote stands for one
+quote.  No field holds a line break, so each line is split on its own by
+Spark's CSV reader (``from_csv``) and a file can be split across tasks
+freely.
 """
 
 from pyspark.sql import Column
@@ -13,14 +13,22 @@ from pyspark.sql import functions as F
 from adkpi.functions.dates import parse_delivery_date
 from adkpi.functions.measures import col
 
-_QUOTED = r'"(?:[^"]|"")*"'
-_BARE = r'[^,"][^,]*'
-# One field preceded by its separator; group 1 is the field.  Lines are
-# matched with a separator put in front, so every match is at least one
-# character long and an empty first field is not skipped.
-FIELD_RE = rf",({_QUOTED}|{_BARE}|)"
-# A whole line made only of well-formed fields.
-LINE_RE = rf"^(?:{_QUOTED}|{_BARE}|)(?:,(?:{_QUOTED}|{_BARE}|))*$"
+# A line is split with Spark's CSV reader into ten text columns; empty
+# fields come back NULL.  The number of fields is counted separately: one
+# more than the commas outside quoted fields.
+_COLUMNS = 10
+_SPLIT_SCHEMA = ", ".join(f"f{i} string" for i in range(_COLUMNS))
+_SPLIT_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
+}
+# A quoted field: a double quote at the start of a field up to the closing
+# quote that ends it; a doubled quote inside stands for one quote.
+QUOTED_FIELD_RE = r'(^|,)"(?:[^"]|"")*"(?=,|$)'
 
 # Field values read as missing, the default missing-value markers of common
 # CSV readers, in their usual order.
@@ -33,22 +41,29 @@ DECIMAL_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 WHOLE_NUMBER_RE = r"^[+-]?\d+(\.0*)?$"
 
 
-def split_fields(line) -> Column:
-    """Array of the line's fields after unquoting (empty array if malformed)."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), col(line)), F.lit(FIELD_RE), 1)
-    unquoted = F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"'),
-            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
-    return F.when(col(line).rlike(LINE_RE), unquoted).otherwise(F.array().cast("array<string>"))
+def split_line(line) -> Column:
+    """The line split into a struct of ten text columns f0..f9, unquoted.
+
+    Empty and absent fields are NULL.  Select it as a column of its own
+    before taking fields from it, so the line is split once however many
+    fields are read.
+    """
+    return F.from_csv(col(line), _SPLIT_SCHEMA, _SPLIT_OPTIONS)
+
+
+def field(parts, i: int) -> Column:
+    """The i-th field (0-based) of a split line."""
+    return col(parts)[f"f{i}"]
+
 
+def field_count(line) -> Column:
+    """Number of fields of a line: commas outside quoted fields, plus one.
 
-def field(fields, i: int) -> Column:
-    """The i-th field (0-based), NULL when absent."""
-    return F.get(col(fields), i)
+    -1 when a field opens a quote that no well-formed quoted field closes.
+    """
+    bare = F.regexp_replace(col(line), QUOTED_FIELD_RE, "$1")
+    commas = F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit("")))
+    return F.when(bare.rlike(r'(^|,)"'), F.lit(-1)).otherwise(commas + F.lit(1))
 
 
 def missing_to_null(value) -> Column:

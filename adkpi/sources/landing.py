@@ -76,12 +76,13 @@ def parse_all_lines(lines: DataFrame) -> DataFrame:
     bad_fields, the invalid fields in column order ('fields' for a wrong
     field count; always empty on lines that carry no data).
     """
-    fields = cf.split_fields("line")
     parsed = lines.select(
-        "file_name", "arrived_at", "line_no", "line", is_data_line().alias("is_data"), fields.alias("_f")
+        "file_name", "arrived_at", "line_no", "line", is_data_line().alias("is_data"),
+        cf.split_line("line").alias("_p"), cf.field_count("line").alias("_n"),
     )
-    values = [cf.missing_to_null(cf.field("_f", i)).alias(f"_v{i}") for i in range(len(CSV_COLUMNS))]
-    parsed = parsed.select("*", cf.field("_f", 0).alias("date_text"), F.size("_f").alias("_n"), *values)
+    values = [cf.missing_to_null(cf.field("_p", i)).alias(f"_v{i}") for i in range(len(CSV_COLUMNS))]
+    date_text = F.coalesce(cf.field("_p", 0), F.lit(""))
+    parsed = parsed.select("*", date_text.alias("date_text"), *values)
 
     idx = {c: i for i, c in enumerate(CSV_COLUMNS)}
     typed = {
@@ -105,7 +106,10 @@ def parse_all_lines(lines: DataFrame) -> DataFrame:
         (F.col("_v0").isNull() | typed["date"].isNotNull()).alias("date_ok"),
         bad_fields.alias("bad_fields"),
     ]
-    return parsed.select(out)
+    # One output row per line through a generator: filters on the parsed
+    # values then run on those values instead of being rewritten into the
+    # parsing expressions, which would split each line again per condition.
+    return parsed.select(F.inline(F.array(F.struct(*out))))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
