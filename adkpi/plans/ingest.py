@@ -62,13 +62,19 @@ def upsert_batch(store: SpendStore, batch: DataFrame, load_ts=None, sequential:
     one write job.  Returns the number of touched dates.
     """
     load_ts = load_ts if load_ts is not None else now_utc()
-    rows = upsert.latest_delivery_rows(batch) if sequential else batch
-    dates, undated = touched_dates(rows)
-    if not dates and not undated:
-        return 0
-    stored = store.read_dates(dates)
-    store.replace_partitions(upsert.replace_by_key(stored, rows, load_ts), load_id)
-    return len(dates)
+    # The batch rows feed the date lookup and the write; keep them for both.
+    batch = batch.persist()
+    rows = (upsert.latest_delivery_rows(batch) if sequential else batch).persist()
+    try:
+        dates, undated = touched_dates(rows)
+        if not dates and not undated:
+            return 0
+        stored = store.read_dates(dates)
+        store.replace_partitions(upsert.replace_by_key(stored, rows, load_ts), load_id)
+        return len(dates)
+    finally:
+        rows.unpersist()
+        batch.unpersist()
 
 
 def append_batch_rows(store: SpendStore, batch: DataFrame, load_ts=None) -> None:

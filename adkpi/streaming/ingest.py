@@ -84,10 +84,12 @@ class DeliveryLoader:
         micros, _ = self._load_time(spark, batch_id)
         load_ts = F.timestamp_micros(F.lit(micros))
         batch = batch.persist()
+        typed = rows = None
         try:
             report = landing.file_report(batch)
             report.where(~F.col("valid")).write.mode("overwrite").parquet(self._marker("rejected", batch_id))
-            rows = upsert.latest_delivery_rows(landing.typed_rows(batch))
+            typed = landing.typed_rows(batch).persist()
+            rows = upsert.latest_delivery_rows(typed).persist()
             dates, undated = touched_dates(rows)
             load_id = f"load-{micros}"
             if dates or undated:
@@ -103,7 +105,9 @@ class DeliveryLoader:
                 self._marker("done", batch_id)
             )
         finally:
-            batch.unpersist()
+            for df in (rows, typed, batch):
+                if df is not None:
+                    df.unpersist()
 
 
 def landed_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
