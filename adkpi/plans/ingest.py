@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adkpi.operators import models, upsert
+from adkpi.operators import deliveries, models, upsert
 from adkpi.plans.store import SpendStore, touched_dates
 from adkpi.session import run_dir
 from adkpi.sources import landing, tables
@@ -102,6 +102,11 @@ def anti_join_keys(spark: SparkSession, data_dir: str, file_names=None) -> DataF
     return upsert.anti_join_keys(tables.ads_spend_raw(spark, data_dir), landing.typed_rows(lines))
 
 
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that repeat an earlier delivery as a copy or a correction."""
+    return deliveries.resent_deliveries(tables.spend_csv_lines(spark, data_dir))
+
+
 def ingest_change_summary(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
     """What loading one delivery would change, per restated key."""
     lines = tables.spend_csv_lines(spark, data_dir)

@@ -209,3 +209,26 @@ def test_streaming_kpi_daily_equals_replayed_kpis(spark, folder, landed, stored)
     assert set(got) == set(want)
     for day, (s, c) in want.items():
         assert got[day].spend == (None if s is None else pytest.approx(s)) and got[day].conversions == c
+
+
+def test_resent_deliveries(spark, folder, data_root):
+    lines = tables.spend_csv_lines(spark, folder).collect()
+    files = {}
+    for r in lines:
+        f = files.setdefault(r.file_name, {"arrived": r.arrived_at, "data": []})
+        if r.line_no > 1 and r.line != "":
+            f["data"].append(r.line)
+    order = sorted((f["arrived"], name) for name, f in files.items() if f["data"])
+    seen_lines, seen_keys, want = {}, {}, {}
+    for arrived, name in order:
+        data = files[name]["data"]
+        lines_fp = tuple(sorted(data))
+        keys_fp = tuple(sorted(",".join(next(csv.reader([x]))[:6]) for x in data))
+        if lines_fp in seen_lines:
+            want[name] = ("copy", seen_lines[lines_fp])
+        elif keys_fp in seen_keys:
+            want[name] = ("correction", seen_keys[keys_fp])
+        seen_lines.setdefault(lines_fp, name)
+        seen_keys.setdefault(keys_fp, name)
+    got = {r.file_name: (r.kind, r.original_file) for r in ingest.resent_deliveries(spark, folder).collect()}
+    assert got == want
