@@ -46,10 +46,10 @@ def streaming_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    validator = validation.start_file_validation(
-        ingest.landed_lines_stream(spark, data_dir), run_dir(spark, "delivery_volume")
-    )
-    return validation.hourly_volume(spark, validator)
+    """Files, data lines and rejected files per hour of arrival, kept by a windowed stream."""
+    work = run_dir(spark, "delivery_volume")
+    validator = validation.start_file_validation(ingest.landed_lines_stream(spark, data_dir), work)
+    return spark.read.parquet(validation.start_hourly_volume(spark, validator, work))
 
 
 def streaming_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:

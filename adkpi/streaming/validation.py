@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adkpi.sources import landing
 from adkpi.streaming.sources import run_available
@@ -38,12 +39,6 @@ class FileValidator:
                 .orderBy("arrived_at", "file_name")
                 .write.mode("overwrite").parquet(self.path("accepted", batch_id))
             )
-            hourly = report.groupBy(F.window("arrived_at", "1 hour").alias("w")).agg(
-                F.count(F.lit(1)).alias("files"),
-                F.sum("data_rows").alias("data_lines"),
-                F.count_if(~F.col("valid")).alias("rejected_files"),
-            )
-            hourly.write.mode("overwrite").parquet(self.path("hourly", batch_id))
             report.unpersist()
         finally:
             batch.unpersist()
@@ -59,11 +54,48 @@ def file_reports(spark: SparkSession, validator: FileValidator) -> DataFrame:
     return spark.read.parquet(validator.path("reports")).select(REPORT_COLUMNS)
 
 
-def hourly_volume(spark: SparkSession, validator: FileValidator) -> DataFrame:
-    """Files, data lines and rejected files per UTC hour of arrival, over all batches."""
-    parts = spark.read.parquet(validator.path("hourly"))
-    return parts.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
-        F.sum("files").cast("bigint").alias("files"),
-        F.sum("data_lines").cast("bigint").alias("data_lines"),
-        F.sum("rejected_files").cast("bigint").alias("rejected_files"),
+REPORT_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("data_rows", T.LongType()),
+    T.StructField("valid", T.BooleanType()),
+    T.StructField("first_bad_line", T.IntegerType()),
+    T.StructField("bad_field", T.StringType()),
+])
+
+
+def start_hourly_volume(spark: SparkSession, validator: FileValidator, out_dir: str) -> str:
+    """Stream the file reports through a stateful one-hour window aggregation.
+
+    Windows are aligned to whole UTC hours of arrival.  There is no
+    watermark: every file counts however late it is read, and the state is
+    one row per hour of arrival, which the calendar bounds.  Complete mode
+    hands each trigger the whole table of hours, which replaces the output,
+    so a replayed trigger writes the same table again.
+    """
+    reports = (
+        spark.readStream.schema(REPORT_SCHEMA)
+        .option("basePath", validator.path("reports"))
+        .parquet(os.path.join(validator.path("reports"), "batch_id=*"))
+    )
+    hourly = reports.groupBy(F.window("arrived_at", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("data_rows").alias("data_lines"),
+        F.count_if(~F.col("valid")).alias("rejected_files"),
+    )
+    table = os.path.join(out_dir, "hourly_volume")
+
+    def replace(df: DataFrame, batch_id: int) -> None:
+        df.select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+            F.col("files").cast("bigint").alias("files"),
+            F.col("data_lines").cast("bigint").alias("data_lines"),
+            F.col("rejected_files").cast("bigint").alias("rejected_files"),
+        ).write.mode("overwrite").parquet(table)
+
+    run_available(
+        hourly.writeStream.outputMode("complete").foreachBatch(replace),
+        os.path.join(out_dir, "hourly_checkpoint"),
     )
+    return table
