@@ -68,13 +68,14 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_data_line())
 
 
-def parse_all_lines(lines: DataFrame) -> DataFrame:
+def parse_all_lines(lines: DataFrame, filtered: bool = True) -> DataFrame:
     """Split and type every line, keeping the reasons a data line fails.
 
     Output columns: file_name, arrived_at, line_no, line, is_data, the ten
     typed columns (counts not yet zero-filled), date_text, date_ok and
     bad_fields, the invalid fields in column order ('fields' for a wrong
-    field count; always empty on lines that carry no data).
+    field count; always empty on lines that carry no data).  ``filtered``
+    says whether rows will be filtered on the parsed values (see below).
     """
     parsed = lines.select(
         "file_name", "arrived_at", "line_no", "line", is_data_line().alias("is_data"),
@@ -106,6 +107,8 @@ def parse_all_lines(lines: DataFrame) -> DataFrame:
         (F.col("_v0").isNull() | typed["date"].isNotNull()).alias("date_ok"),
         bad_fields.alias("bad_fields"),
     ]
+    if not filtered:
+        return parsed.select(out)
     # One output row per line through a generator: filters on the parsed
     # values then run on those values instead of being rewritten into the
     # parsing expressions, which would split each line again per condition.
@@ -124,7 +127,7 @@ def file_report(lines: DataFrame) -> DataFrame:
     first_bad_line and bad_field.  One aggregation, partial per task, so a
     file's lines need not sit together.
     """
-    parsed = parse_all_lines(lines)
+    parsed = parse_all_lines(lines, filtered=False)
     is_bad = F.size("bad_fields") > 0
     first_bad = F.min(F.when(is_bad, F.struct(F.col("line_no"), F.col("bad_fields")[0].alias("field"))))
     return (
