@@ -11,8 +11,7 @@ but still reported.  The bounds are one ungrouped aggregate over the date
 column, resolved before the main query so that the windows become literal
 date filters pushed into the scan; the window totals are then one
 conditional aggregate over the rows of the two windows, partial per task,
-instead of one scan per figure.  Streaming inputs use the lazy one-row
-window relation, broadcast to every task.
+instead of one scan per figure.
 
 Two rule sets exist.  The SQL rules (``compare_30d`` and its breakdowns)
 divide the uncoalesced sums and null a ratio only on a zero denominator.
@@ -98,15 +97,11 @@ def with_windows(raw: DataFrame, days: int = WINDOW_DAYS, restrict: bool = True,
                  windows: Windows | None = None) -> DataFrame:
     """Dated rows with the six window columns attached.
 
-    For a batch input the windows are resolved first and attached as
-    literals; with ``restrict`` only rows inside either window are kept, by a
-    filter that reaches the scan.  A streaming input gets the lazy one-row
-    window relation, broadcast, instead.
+    The windows are resolved first (``raw`` must be a batch DataFrame) and
+    attached as literals; with ``restrict`` only rows inside either window
+    are kept, by a filter that reaches the scan.
     """
     dated = raw.where(F.col("date").isNotNull())
-    if raw.isStreaming and windows is None:
-        joined = dated.crossJoin(F.broadcast(windows_of(raw, days)))
-        return joined.where(in_period("l30") | in_period("p30")) if restrict else joined
     w = windows or resolve_windows(raw, days)
     if restrict:
         span = w.span
