@@ -43,9 +43,8 @@ def approx_heavy_accounts(raw: DataFrame, min_share: float = 0.045) -> DataFrame
     Accounts at or above ``min_share`` are reported.
     """
     per = raw.groupBy("account").agg(F.count(F.lit(1)).cast("double").alias("rows_estimate"))
-    total = per.agg(F.sum("rows_estimate").alias("_total"))
+    total = per.agg(F.sum("rows_estimate")).scalar()
     return (
-        per.crossJoin(F.broadcast(total))
-        .select("account", "rows_estimate", (F.col("rows_estimate") / F.col("_total")).alias("share_estimate"))
+        per.select("account", "rows_estimate", (F.col("rows_estimate") / total).alias("share_estimate"))
         .where(F.col("share_estimate") >= min_share)
     )

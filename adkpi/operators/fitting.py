@@ -56,13 +56,13 @@ def spend_forecast(raw: DataFrame, horizon: int = 30, history_days: int = 91, mi
     one grouped aggregate per level.
     """
     dated = raw.where(F.col("date").isNotNull())
-    last = dated.agg(F.max("date").alias("max_d"))
+    latest = dated.agg(F.max("date")).scalar()
     daily = (
-        dated.groupBy("platform", "date")
+        dated.select("*", latest.alias("max_d"))
+        .where(F.col("date") > F.date_sub("max_d", history_days))
+        .groupBy("platform", "date")
         .agg(F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"),
              F.coalesce(F.sum("conversions"), F.lit(0)).cast("double").alias("conv"))
-        .crossJoin(F.broadcast(last))
-        .where(F.col("date") > F.date_sub("max_d", history_days))
         .select("*", F.dayofweek("date").alias("dow"))
     )
     level = daily.groupBy("platform").agg(
@@ -75,7 +75,7 @@ def spend_forecast(raw: DataFrame, horizon: int = 30, history_days: int = 91, mi
         F.percentile_approx("spend", 0.5, 10_000).alias("s_dow"),
         F.percentile_approx("conv", 0.5, 10_000).alias("c_dow"),
     )
-    future = level.crossJoin(F.broadcast(last)).select(
+    future = level.select("*", latest.alias("max_d")).select(
         "*", F.explode(F.sequence(F.date_add("max_d", 1), F.date_add("max_d", horizon))).alias("date")
     ).select("*", F.dayofweek("date").alias("dow"))
     out = future.join(weekday, ["platform", "dow"], "left")

@@ -4,7 +4,8 @@ A question gets the comparison when its text, lower-cased and trimmed,
 contains both phrases below; anything else gets a no-mapping note.  The
 test is a plain substring test, so phrase order does not matter and
 'last 300' matches.  No language model is involved.  The comparison is one
-row, broadcast to every task, so the work grows only with the questions.
+row, attached as a scalar subquery, so the work grows only with the
+questions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,12 +28,17 @@ def question_matches(text) -> Column:
 
 
 def answer_questions(questions: DataFrame, raw: DataFrame, text_col: str = "question") -> DataFrame:
-    """Every question row with the comparison summary or a no-mapping note."""
-    summary = F.broadcast(compare_30d_summary(raw).select([F.col(c).alias(f"_s_{c}") for c in SUMMARY_FIELDS]))
+    """Every question row with the comparison summary or a no-mapping note.
+
+    The summary is a scalar subquery: computed once, then attached to the
+    matching rows as a value.
+    """
+    summary = compare_30d_summary(raw).select(F.struct(*SUMMARY_FIELDS)).scalar()
     m = question_matches(text_col)
     base = [c for c in questions.columns if c not in ("asked_at",)]
-    return questions.crossJoin(summary).select(
+    answered = questions.select(*base, F.when(m, summary).alias("_s"), m.alias("_m"))
+    return answered.select(
         *base,
-        *[F.when(m, F.col(f"_s_{c}")).alias(c) for c in SUMMARY_FIELDS],
-        F.when(~m, F.lit(NO_MAPPING)).alias("info"),
+        *[F.col(f"_s.{c}").alias(c) for c in SUMMARY_FIELDS],
+        F.when(~F.col("_m"), F.lit(NO_MAPPING)).alias("info"),
     )

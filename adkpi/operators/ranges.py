@@ -78,14 +78,15 @@ def range_days(ranges: DataFrame, daily: DataFrame) -> DataFrame:
     expansion, so a range far outside the data expands to nothing and no
     range yields more days than the data spans.
     """
-    bounds = daily.agg(F.min("date").alias("_min_d"), F.max("date").alias("_max_d"))
-    lo = F.greatest("start_d", "_min_d")
-    hi = F.least("end_d", "_max_d")
+    bounds = daily.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
     distinct = ranges.select("start_d", "end_d").where("start_d <= end_d").distinct()
-    return (
-        distinct.crossJoin(F.broadcast(bounds))
-        .where(lo <= hi)
-        .select("start_d", "end_d", F.explode(F.sequence(lo, hi)).alias("date"))
+    clamped = distinct.select("start_d", "end_d", bounds.alias("_b")).select(
+        "start_d", "end_d",
+        F.greatest("start_d", "_b.lo").alias("_lo"),
+        F.least("end_d", "_b.hi").alias("_hi"),
+    )
+    return clamped.where(F.col("_lo") <= F.col("_hi")).select(
+        "start_d", "end_d", F.explode(F.sequence("_lo", "_hi")).alias("date")
     )
 
 
