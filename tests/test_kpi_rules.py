@@ -145,3 +145,37 @@ def test_metrics_endpoint_validation_and_payload(spark):
         assert got[i].error == "invalid date" and got[i].spend is None
     payload = {r.request_id: r.json for r in ranges.metrics_payload_json(ranges.metrics_endpoint(req, raw)).collect()}
     assert '"cac":null' in payload[2] and '"start":"2025-07-04"' in payload[2]
+
+
+def test_custom_periods_overlap_and_inversion(spark):
+    raw = raw_rows(spark, [
+        {"date": "2025-07-01", "spend": 10.0, "conversions": 2},
+        {"date": "2025-07-05", "spend": 30.0, "conversions": 1},
+        {"date": None, "spend": 99.0, "conversions": 9},
+    ])
+    r = periods.compare_custom_periods(raw, "2025-07-01", "2025-07-05", "2025-07-05", "2025-07-01").first()
+    assert (r.spend_a, r.conv_a, r.spend_b, r.conv_b) == (40.0, 3, 0.0, 0)
+    assert r.cac_b is None and r.roas_b is None and r.cac_delta_pct is None
+    r = periods.compare_custom_periods(raw, "2025-07-01", "2025-07-05", "2025-07-05", "2025-07-09").first()
+    assert (r.spend_b, r.conv_b, r.cac_b) == (30.0, 1, 30.0)
+    assert r.cac_delta_pct == pytest.approx((40 / 3 - 30) / 30)
+
+
+def test_gaps_and_filled_calendar(spark):
+    from adkpi.operators import trends
+    raw = raw_rows(spark, [
+        {"date": "2025-07-01", "spend": 1.0, "conversions": 1},
+        {"date": "2025-07-02", "spend": None, "conversions": None},
+        {"date": "2025-07-06", "spend": 2.0, "conversions": 0},
+        {"date": "2025-07-08", "spend": 3.0, "conversions": 1},
+        {"date": None, "spend": 5.0},
+    ])
+    gaps = [(g.gap_start, g.gap_end, g.missing_days) for g in trends.kpi_date_gaps(raw).orderBy("gap_start").collect()]
+    assert gaps == [(d("2025-07-03"), d("2025-07-05"), 3), (d("2025-07-07"), d("2025-07-07"), 1)]
+    filled = {r.date: r for r in trends.kpi_daily_filled(raw).collect()}
+    assert len(filled) == 8
+    assert filled[d("2025-07-02")].has_rows and filled[d("2025-07-02")].spend == 0.0
+    assert not filled[d("2025-07-04")].has_rows and filled[d("2025-07-04")].revenue == 0.0
+    rolled = {r.date: r for r in trends.kpi_rolling_7d(raw).collect()}
+    assert rolled[d("2025-07-08")].spend == 5.0 and rolled[d("2025-07-08")].conversions == 1
+    assert rolled[d("2025-07-02")].spend == 1.0
