@@ -80,7 +80,7 @@ def range_days(ranges: DataFrame, daily: DataFrame) -> DataFrame:
     """
     bounds = daily.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
     distinct = ranges.select("start_d", "end_d").where("start_d <= end_d").distinct()
-    clamped = distinct.select("start_d", "end_d", bounds.alias("_b")).select(
+    clamped = distinct.select("start_d", "end_d", bounds.alias("_b")).where(F.col("_b.lo").isNotNull()).select(
         "start_d", "end_d",
         F.greatest("start_d", "_b.lo").alias("_lo"),
         F.least("end_d", "_b.hi").alias("_hi"),

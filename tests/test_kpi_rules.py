@@ -179,3 +179,14 @@ def test_gaps_and_filled_calendar(spark):
     rolled = {r.date: r for r in trends.kpi_rolling_7d(raw).collect()}
     assert rolled[d("2025-07-08")].spend == 5.0 and rolled[d("2025-07-08")].conversions == 1
     assert rolled[d("2025-07-02")].spend == 1.0
+
+
+def test_metrics_without_dated_rows(spark):
+    raw = raw_rows(spark, [{"date": None, "spend": 4.0, "conversions": 1}])
+    req = spark.createDataFrame(
+        [(1, None, "0001-01-01", "9999-12-31"), (2, None, "2025-07-01", "2025-07-02")],
+        "request_id long, requested_at timestamp, start string, `end` string",
+    )
+    got = {r.request_id: r for r in ranges.metrics_endpoint(req, raw).collect()}
+    assert all(got[i].spend == 0.0 and got[i].conversions == 0 and got[i].error is None for i in (1, 2))
+    assert ranges.request_day_pairs(req, raw).count() == 0
