@@ -64,6 +64,7 @@ def test_normalize_date(spark, text, date, valid):
     assert (r.date_text, r.date, r.valid) == (text, d(date), valid)
 
 
+# Deliberately corrupted lines, made up for the test.
 @pytest.mark.parametrize("line,bad", [
     ("soon,search,A,c1,US,mobile,1.0,1,1,1", ["date"]),
     ("2025-07-02,search,A,c1,US,mobile,abc,1,1,1", ["spend"]),
@@ -88,6 +89,7 @@ def test_bad_values_reject_the_file(spark, line, bad):
 
 
 def test_first_line_empty_lines_and_markers(spark):
+    # Made-up deliveries: one without a header, one with a byte-order mark and odd values.
     lines = lines_of(spark, [
         # No header: the first data line is dropped all the same.
         ("noheader.csv", ARRIVED, ["2025-07-01,search,A,c1,US,mobile,1.0,1,1,1", "2025-07-02,search,A,c1,US,mobile,2.0,1,1,1", ""]),

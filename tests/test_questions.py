@@ -6,6 +6,7 @@ from adkpi.operators.questions import NO_MAPPING, answer_questions
 from tests.helpers import raw_rows
 
 
+# Question texts made up for the test, with case, spacing and look-alike variants.
 @pytest.mark.parametrize("text,matches", [
     ("Please compare CAC and ROAS over the last 30 days", True),
     ("LAST 30 days: COMPARE CAC AND ROAS", True),
