@@ -127,7 +127,11 @@ def file_report(lines: DataFrame) -> DataFrame:
     first_bad_line and bad_field.  One aggregation, partial per task, so a
     file's lines need not sit together.
     """
-    parsed = parse_all_lines(lines, filtered=False)
+    return report_of_parsed(parse_all_lines(lines, filtered=False))
+
+
+def report_of_parsed(parsed: DataFrame) -> DataFrame:
+    """file_report over lines already parsed by ``parse_all_lines``."""
     is_bad = F.size("bad_fields") > 0
     first_bad = F.min(F.when(is_bad, F.struct(F.col("line_no"), F.col("bad_fields")[0].alias("field"))))
     return (
@@ -178,8 +182,13 @@ def typed_rows(lines: DataFrame) -> DataFrame:
     Columns: file_name, arrived_at, line_no and the ten CSV columns.  Files
     with any invalid value contribute no row.
     """
-    parsed = valid_file_lines(parse_lines(lines))
-    typed = parsed.select("file_name", "arrived_at", "line_no", *conform_schema(parsed).columns)
+    return typed_of_parsed(parse_lines(lines))
+
+
+def typed_of_parsed(parsed: DataFrame) -> DataFrame:
+    """typed_rows over data lines already parsed (``parse_lines`` output)."""
+    valid = valid_file_lines(parsed)
+    typed = valid.select("file_name", "arrived_at", "line_no", *conform_schema(valid).columns)
     return fill_counts(typed)
 
 

@@ -83,12 +83,14 @@ class DeliveryLoader:
             return
         micros, _ = self._load_time(spark, batch_id)
         load_ts = F.timestamp_micros(F.lit(micros))
-        batch = batch.persist()
+        # Each line is parsed once; the file report and the typed rows both
+        # come from the kept parse.
+        parsed = landing.parse_all_lines(batch).persist()
         typed = rows = None
         try:
-            report = landing.file_report(batch)
+            report = landing.report_of_parsed(parsed)
             report.where(~F.col("valid")).write.mode("overwrite").parquet(self._marker("rejected", batch_id))
-            typed = landing.typed_rows(batch).persist()
+            typed = landing.typed_of_parsed(parsed.where("is_data").drop("is_data")).persist()
             rows = upsert.latest_delivery_rows(typed).persist()
             dates, undated = touched_dates(rows)
             load_id = f"load-{micros}"
@@ -105,7 +107,7 @@ class DeliveryLoader:
                 self._marker("done", batch_id)
             )
         finally:
-            for df in (rows, typed, batch):
+            for df in (rows, typed, parsed):
                 if df is not None:
                     df.unpersist()
 
