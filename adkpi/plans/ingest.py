@@ -167,8 +167,13 @@ def refresh_kpi_models(spark: SparkSession, data_dir: str, file_name: str | None
 def rebuild_from_landing(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Rebuild the stored table from nothing by replaying every delivery in arrival order."""
     store = SpendStore(spark, store_path or run_dir(spark, "ads_spend_rebuilt")).create()
-    lines = tables.spend_csv_lines(spark, data_dir)
-    rejected = landing.file_report(lines).where(~F.col("valid"))
-    rejected.write.mode("overwrite").parquet(store.path + "_rejected")
-    upsert_batch(store, landing.typed_rows(lines), sequential=True)
+    # Each line is parsed once; the rejected files and the rows both come from the kept parse.
+    parsed = landing.parse_all_lines(tables.spend_csv_lines(spark, data_dir)).persist()
+    try:
+        rejected = landing.report_of_parsed(parsed).where(~F.col("valid"))
+        rejected.write.mode("overwrite").parquet(store.path + "_rejected")
+        typed = landing.typed_of_parsed(parsed.where("is_data").drop("is_data"))
+        upsert_batch(store, typed, sequential=True)
+    finally:
+        parsed.unpersist()
     return store.read()
