@@ -7,7 +7,7 @@ and hashes by document, which are easy to compare between runs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adkpi.llm import decontamination, languages, licenses, sentencepieces, toxicity, vector_search
+from adkpi.llm import decontamination, katz, languages, licenses, sentencepieces, toxicity, vector_search
 from adkpi.sources.tables import read_table
 
 
@@ -75,3 +75,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", held_out.alias("held_out"), score.alias("score"), F.when(score >= 0.5, 1).otherwise(0).alias("predicted")
     )
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a language model finds every document, learned from those outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (fold(5) != 1).alias("training"))
+    found = katz.score_texts(docs, "training", "doc_id")
+    return found.select("doc_id", (fold(5) == 1).alias("held_out"), *found.columns[1:])
