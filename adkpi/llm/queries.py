@@ -7,7 +7,7 @@ and hashes by document, which are easy to compare between runs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adkpi.llm import decontamination, katz, languages, licenses, sentencepieces, toxicity, vector_search
+from adkpi.llm import decontamination, katz, languages, licenses, personal_data, sentencepieces, toxicity, vector_search
 from adkpi.sources.tables import read_table
 
 
@@ -50,6 +50,26 @@ def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and places of clear cases, and all places."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train_spans(), keep=["doc_id"])
+    ruled = F.filter("personal_data", lambda s: s["by_rule"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(ruled, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in personal_data.RULES),
+        F.sha2(places(ruled), 256).alias("base_sha256"),
+        places(F.col("personal_data")).alias("spans"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the two thirds of them outside the held-out fold."""
     docs = read_table(spark, data_dir, "documents")
