@@ -7,7 +7,7 @@ and hashes by document, which are easy to compare between runs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adkpi.llm import decontamination, katz, languages, licenses, personal_data, sentencepieces, toxicity, vector_search
+from adkpi.llm import decontamination, katz, languages, licenses, personal_data, sentencepieces, set_join, toxicity, vector_search
 from adkpi.sources.tables import read_table
 
 
@@ -97,6 +97,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of every document, and with how many others it is linked."""
+    found = set_join.near_duplicates(read_table(spark, data_dir, "documents"), "doc_id")
+    return found.select("doc_id", F.col("class").alias("class_id"), F.col("links").alias("n_links"))
+
+
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a language model finds every document, learned from those outside the held-out fold."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (fold(5) != 1).alias("training"))
