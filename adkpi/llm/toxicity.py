@@ -114,8 +114,8 @@ def train_toxicity(
                 [pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.float64())], names=["feature", "weight"]
             )
 
-    sample = rows.join(F.broadcast(chosen), "key").orderBy("key", "words").select("words", "label")
-    model = sample.coalesce(1).mapInArrow(learn, "feature int, weight double").toPandas()
+    sample = rows.join(F.broadcast(chosen), "key").repartition(1).sortWithinPartitions("key", "words")
+    model = sample.select("words", "label").mapInArrow(learn, "feature int, weight double").toPandas()
     bias = model["weight"][model["feature"] == -1].sum()
     model = model[model["feature"] >= 0]
     return model["feature"].to_numpy(), model["weight"].to_numpy(), float(bias)
