@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from adkpi.llm.batches import add_columns
 from adkpi.llm.sampling import sample_rows
-from adkpi.llm.words import text_chunks, word_starts
+from adkpi.llm.words import CHUNK_BYTES, column_slices, text_chunks, word_starts
 
 UNKNOWN = "und"
 TRAINING_TEXTS = 40_000
@@ -113,6 +113,16 @@ class LanguageModel:
         scores[~uses.any(axis=1)] = 0
         return scores, before
 
+    def text_scores(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(one score per word and language, where the words of each text begin and end)."""
+        scores, first, total = [np.zeros((0, len(self.languages)), np.float32)], [], 0
+        for data, starts in text_chunks(column, CHUNK_BYTES // 4):
+            found, before = self.word_scores(data, starts)
+            scores.append(found)
+            first.append(before + total)
+            total += len(found)
+        return np.concatenate(scores), np.concatenate([*first, [total]]).astype(np.int64)
+
 
 def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
     """The best language number for every word of many texts, found side by side."""
@@ -204,15 +214,14 @@ def identify_languages(
             language, score, spans = [], [], []
             readable = np.array([has_letter(t) for t in column.to_pylist()], bool)
             seen = 0
-            for data, starts in text_chunks(column, SEARCH_BYTES):
-                n = len(starts)
+            for part in column_slices(column, SEARCH_BYTES):
+                n = len(part)
                 if not model.languages:
                     language += [UNKNOWN] * n
                     score += [0.0] * n
                     spans.append(pa.array([[]] * n, SPANS))
                     continue
-                scores, before = model.word_scores(data, starts)
-                first = np.append(before, len(scores))
+                scores, first = model.text_scores(part)
                 labels = best_labels(scores, first, penalty)
                 of = np.repeat(np.arange(n), np.diff(first))
                 votes = np.bincount(of * len(model.languages) + labels, minlength=n * len(model.languages)).reshape(n, -1)

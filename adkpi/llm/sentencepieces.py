@@ -24,7 +24,7 @@ from adkpi.llm.batches import add_columns, texts_of
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 #: Texts on which every task compares its tokenizer with the original library before it starts.
 PROBES = (
     "", " ", "a", "  two  spaces ", "line\nbreak\ttab", "Ünïcödé 中文 😀 ​", "<s> </s> <unk> <0x41>", "▁ mark",
@@ -70,7 +70,7 @@ class PieceCodec:
     from the results.
     """
 
-    KNOWN_CHUNKS = 400_000
+    KNOWN_CHUNKS = 150_000
     CALL_CHUNKS = 1_000
 
     def __init__(self, model: bytes):
