@@ -21,10 +21,11 @@ from sentencepiece import sentencepiece_model_pb2 as proto
 from tokenizers import Tokenizer, models, normalizers
 
 from adkpi.llm.batches import add_columns, texts_of
+from adkpi.llm.words import column_slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-SLICE_CHARS = 1_000_000
+SLICE_BYTES = 1_000_000
 #: Texts on which every task compares its tokenizer with the original library before it starts.
 PROBES = (
     "", " ", "a", "  two  spaces ", "line\nbreak\ttab", "Ünïcödé 中文 😀 ​", "<s> </s> <unk> <0x41>", "▁ mark",
@@ -153,18 +154,6 @@ def read_model(folder: str | None = None, name: str = MODEL_FILE) -> bytes:
         return f.read()
 
 
-def slices(texts: Sequence[str], chars: int = SLICE_CHARS):
-    """Runs of texts of about ``chars`` characters in all, at least one text each."""
-    begin, size = 0, 0
-    for i, t in enumerate(texts):
-        if size and size + len(t) > chars:
-            yield texts[begin:i]
-            begin, size = i, 0
-        size += len(t)
-    if begin < len(texts):
-        yield texts[begin:]
-
-
 def encode_texts(df: DataFrame, model: bytes, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """``df`` with the token ids of each whole text, and whether decoding them gives the text back.
 
@@ -181,11 +170,11 @@ def encode_texts(df: DataFrame, model: bytes, text: str = "text", keep: Sequence
         def compute(column: pa.Array) -> list[pa.Array]:
             null = column.is_null().to_numpy(zero_copy_only=False)
             ids, ends, same = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
-            for part in slices(texts_of(column)):
-                found, first = codec.encode(part)
+            for texts in map(texts_of, column_slices(column, SLICE_BYTES)):
+                found, first = codec.encode(texts)
                 ids.append(found)
                 ends.append(first[1:] + ends[-1][-1])
-                same += [a == b for a, b in zip(codec.decode(found, first), part)]
+                same += [a == b for a, b in zip(codec.decode(found, first), texts)]
             offsets = pa.array(np.concatenate(ends), pa.int32(), mask=np.append(null, False))
             return [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids))), pa.array(same, pa.bool_(), mask=null)]
 
