@@ -27,8 +27,10 @@ _SPLIT_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 # A quoted field: a double quote at the start of a field up to the closing
-# quote that ends it; a doubled quote inside stands for one quote.
-QUOTED_FIELD_RE = r'(^|,)"(?:[^"]|"")*"(?=,|$)'
+# quote that ends it; a doubled quote inside stands for one quote.  The
+# possessive quantifiers never step back, so fields of any length match
+# without recursion.
+QUOTED_FIELD_RE = r'(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
 
 # Field values read as missing, the default missing-value markers of common
 # CSV readers, in their usual order.
@@ -39,6 +41,8 @@ MISSING_TOKENS = [
 
 DECIMAL_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 WHOLE_NUMBER_RE = r"^[+-]?\d+(\.0*)?$"
+# Largest number up to which a double holds every whole number.
+MAX_EXACT = float(2**53)
 
 
 def split_line(line) -> Column:
@@ -73,14 +77,19 @@ def missing_to_null(value) -> Column:
 
 
 def parse_spend(value) -> Column:
+    """A finite decimal number, exponents allowed; NULL for anything else."""
     v = col(value)
-    return F.when(v.rlike(DECIMAL_RE), v.try_cast("double"))
+    number = v.try_cast("double")
+    return F.when(v.rlike(DECIMAL_RE) & (F.abs(number) < float("inf")), number)
 
 
 def parse_count(value) -> Column:
+    """A number without a fraction, as in ``12``, ``12.0`` or ``1.2e1``; NULL for anything else."""
     v = col(value)
-    return F.when(
-        v.rlike(WHOLE_NUMBER_RE), F.regexp_replace(v, r"\.0*$", "").try_cast("bigint")
+    number = v.try_cast("double")
+    whole = v.rlike(DECIMAL_RE) & (number == F.floor(number)) & (F.abs(number) <= MAX_EXACT)
+    return F.when(v.rlike(WHOLE_NUMBER_RE), F.regexp_replace(v, r"\.0*$", "").try_cast("bigint")).when(
+        whole, number.cast("bigint")
     )
 
 

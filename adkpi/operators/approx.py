@@ -1,6 +1,6 @@
 """Sketch-based estimates for dashboards and skew detection.
 
-Distinct counts use HyperLogLog++ and quantiles use Spark's approximate
+Distinct counts use HyperLogLog sketches and quantiles use Spark's approximate
 percentile sketch; both merge partial sketches per task, so the cost is one
 pass and a shuffle of small sketches.
 """
@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from adkpi.operators.models import kpi_daily_by
 
 
-def approx_distinct_campaigns_daily(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_campaigns_daily(raw: DataFrame, log_size: int = 14) -> DataFrame:
     """Estimated distinct (account, campaign) pairs per day.
 
-    A relative standard deviation of 1% keeps every day well inside a 5%
-    error; small counts are exact in the sketch's sparse mode.
+    The sketch has 2 ^ ``log_size`` registers, which keeps the standard error
+    below 1%; as long as a day has few campaigns, the sketch lists them and
+    its estimate rounds to the exact count.
     """
     rows = raw.where(F.col("date").isNotNull() & F.col("campaign").isNotNull())
     return rows.groupBy("date").agg(
-        F.approx_count_distinct(F.struct("account", "campaign"), rsd).cast("double").alias("campaigns_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("account", "campaign"), log_size))
+        .cast("double")
+        .alias("campaigns_estimate")
     )
 
 

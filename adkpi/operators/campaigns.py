@@ -111,58 +111,49 @@ def top_campaigns_per_day(raw: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def global_running_sum(df: DataFrame, order: list[Column], value: str, partitions: int = 64) -> DataFrame:
-    """Add ``rank``, ``running`` and ``running_before`` of ``value`` in a global order.
-
-    ``running`` is the prefix sum up to and including the row, and
-    ``running_before`` the sum of all rows before it.  The rows are
-    range-partitioned on the order, each partition ranks and sums its own
-    rows, and each partition's offset is the total of the partitions before
-    it: a relation with one row per partition, broadcast back.  No task ever
-    holds more than one range of the rows.  ``_total`` carries the grand
-    total, taken from the same per-partition relation.
+def spend_pareto_campaigns(raw: DataFrame, share: float = 0.8) -> DataFrame:
+    """The smallest set of top-spending campaigns making up ``share`` of all spend.
+
+    Only campaigns with positive spend can be in the set; the others count in
+    the total.  The ranked ones are cut into ranges at quantiles of their
+    spend, as many as the session has shuffle partitions.  A range ranks and
+    sums its own campaigns, and what the higher ranges hold is added from a
+    table with one row per range.  A campaign belongs to the set exactly when
+    the share of those before it is still below ``share``.
     """
-    parted = df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id())
-    totals = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = totals.select(
-        "_pid",
+    ranges = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per = raw.groupBy(*CAMPAIGN).agg(F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"))
+    total = per.agg(F.sum("spend")).scalar()
+    # Sums of the same rows can differ in their last digits; whole cents do not.
+    cents = F.round("spend", 2)
+    paying = per.where(cents > 0)
+    cuts = paying.agg(F.percentile_approx(cents, [i / ranges for i in range(1, ranges + 1)], 10_000)).scalar()
+    placed = paying.select("*", cuts.alias("_cuts"), cents.alias("_cents")).select(
+        *CAMPAIGN, "spend", F.size(F.filter("_cuts", lambda c: c > F.col("_cents"))).alias("_range")
+    )
+    held = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.sum("spend").alias("_s"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = held.select(
+        "_range",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
         F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("_s0"),
-        F.sum("_s").over(everything).alias("_total"),
     )
-    local = Window.partitionBy("_pid").orderBy(*order)
-    within = parted.select(
+    local = Window.partitionBy("_range").orderBy(*rank_order())
+    running = placed.select(
         "*",
         F.row_number().over(local).alias("_r"),
-        F.sum(value).over(local.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
-        F.coalesce(F.sum(value).over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("_run0"),
+        F.sum("spend").over(local.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
+        F.coalesce(F.sum("spend").over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("_run0"),
     )
-    return within.join(F.broadcast(offsets), "_pid").select(
-        *[c for c in df.columns],
+    ranked = running.join(F.broadcast(offsets), "_range").select("*", total.alias("_total"))
+    return ranked.where((F.col("_total") > 0) & ((F.col("_s0") + F.col("_run0")) / F.col("_total") < share)).select(
         (F.col("_n0") + F.col("_r")).cast("int").alias("rank"),
-        (F.col("_s0") + F.col("_run")).alias("running"),
-        (F.col("_s0") + F.col("_run0")).alias("running_before"),
-        "_total",
+        *CAMPAIGN,
+        "spend",
+        ((F.col("_s0") + F.col("_run")) / F.col("_total")).alias("cum_share"),
     )
 
 
-def spend_pareto_campaigns(raw: DataFrame, share: float = 0.8, partitions: int = 64) -> DataFrame:
-    """The smallest set of top-spending campaigns making up ``share`` of all spend.
-
-    Campaigns are in spend order, so the running share only rises until it
-    first reaches ``share``: a campaign belongs to the set exactly when the
-    share of the campaigns before it is still below ``share``.  That test is
-    per row, so no second pass over the ranking is needed.
-    """
-    per = raw.groupBy(*CAMPAIGN).agg(F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"))
-    ranked = global_running_sum(per, rank_order(), "spend", partitions)
-    return ranked.where(
-        (F.col("_total") > 0) & (F.col("running_before") / F.col("_total") < share)
-    ).select("rank", *CAMPAIGN, "spend", (F.col("running") / F.col("_total")).alias("cum_share"))
-
-
 def new_campaigns_daily(raw: DataFrame) -> DataFrame:
     """Per day: campaigns running, campaigns running for the first time, and their spend."""
     per = _dated(raw).groupBy("date", *CAMPAIGN).agg(F.sum("spend").alias("spend"))
@@ -177,8 +168,7 @@ def new_campaigns_daily(raw: DataFrame) -> DataFrame:
 
 def stopped_campaigns(raw: DataFrame) -> DataFrame:
     """Campaigns that spent in the prior window but have no row in the last one."""
-    rows = with_windows(raw, restrict=False)
-    per = rows.groupBy(*CAMPAIGN).agg(
+    per = with_windows(raw).groupBy(*CAMPAIGN).agg(
         F.sum(F.when(in_period("p30"), F.col("spend"))).alias("spend_p30"),
         F.coalesce(F.sum(F.when(in_period("p30"), F.col("conversions"))), F.lit(0)).cast("bigint").alias("conv_p30"),
         F.count_if(in_period("l30")).alias("_rows_l30"),

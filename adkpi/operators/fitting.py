@@ -6,15 +6,14 @@ the forecast uses grouped medians, so each fit is one grouped aggregate
 combined per task, with no model library involved.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import datetime as dt
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 CAMPAIGN = ["account", "campaign"]
 
 
-
-
 def roas_response_curves(raw: DataFrame, min_days: int = 10) -> DataFrame:
     """Per campaign, conversions = scale * spend ^ elasticity fitted on log daily points.
 
@@ -43,46 +42,56 @@ def roas_response_curves(raw: DataFrame, min_days: int = 10) -> DataFrame:
     )
 
 
-def spend_forecast(raw: DataFrame, horizon: int = 30, history_days: int = 91, min_days: int = 28,
-                   min_weekday_days: int = 4) -> DataFrame:
-    """Forecast daily spend and conversions per platform after the latest date.
+def spend_forecast(raw: DataFrame, horizon: int = 30, history_days: int = 91, overall_weight: float = 4.0) -> DataFrame:
+    """Forecast daily spend and conversions after the latest date, for every platform value, NULL included.
 
     Daily platform spend is noisy and has rare very large days, so the
-    forecast is robust: for each platform and weekday, the median of that
-    weekday's daily sums over the last ``history_days`` days; a weekday with
-    fewer than ``min_weekday_days`` points falls back to the platform's
-    overall median.  Platforms with fewer than ``min_days`` days in the
-    history get no forecast.  Medians come from Spark's percentile sketch,
-    one grouped aggregate per level.
+    forecast rests on medians over the last ``history_days`` days (fewer if
+    the data is younger, a week at least); a day without rows counts as zero.
+    It is the mean of the weekday's median, weighted with its number of days,
+    and the platform's overall median, weighted with ``overall_weight`` days.
+    The days are resolved first, so the history's date filter reaches the scan.
     """
-    dated = raw.where(F.col("date").isNotNull())
-    latest = dated.agg(F.max("date")).scalar()
-    daily = (
-        dated.select("*", latest.alias("max_d"))
-        .where(F.col("date") > F.date_sub("max_d", history_days))
+    first, latest = raw.agg(F.min("date"), F.max("date")).first()
+    if latest is None:
+        return raw.select("platform", "date", F.lit(0).alias("horizon_day"), F.lit(0.0).alias("spend_forecast"),
+                          F.lit(0.0).alias("conversions_forecast")).limit(0)
+    days = max(7, min(history_days, (latest - first).days + 1))
+    start = latest - dt.timedelta(days=days - 1)
+    sums = (
+        raw.where(F.col("date") >= F.lit(start))
         .groupBy("platform", "date")
-        .agg(F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"),
-             F.coalesce(F.sum("conversions"), F.lit(0)).cast("double").alias("conv"))
-        .select("*", F.dayofweek("date").alias("dow"))
+        .agg(F.sum("spend").alias("spend"), F.sum("conversions").cast("double").alias("conv"))
+    )
+    every_day = F.explode(F.sequence(F.lit(start), F.lit(latest))).alias("date")
+    blank = raw.where(F.col("date").isNotNull()).select("platform").distinct().select(
+        "platform", every_day, F.lit(0.0).alias("spend"), F.lit(0.0).alias("conv")
+    )
+    daily = sums.unionByName(blank).groupBy("platform", "date").agg(
+        F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"), F.coalesce(F.sum("conv"), F.lit(0.0)).alias("conv")
+    )
+    overall = Window.partitionBy("platform")
+    median = {c: F.percentile_approx(c, 0.5, 10_000) for c in ("spend", "conv")}
+    weekday = (
+        daily.select("*", *(m.over(overall).alias(f"{c}_all") for c, m in median.items()), F.dayofweek("date").alias("dow"))
+        .groupBy("platform", "dow")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            *(m.alias(f"{c}_dow") for c, m in median.items()),
+            *(F.first(f"{c}_all").alias(f"{c}_all") for c in median),
+        )
     )
-    level = daily.groupBy("platform").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("spend", 0.5, 10_000).alias("s_all"),
-        F.percentile_approx("conv", 0.5, 10_000).alias("c_all"),
-    ).where(F.col("n") >= min_days)
-    weekday = daily.groupBy("platform", "dow").agg(
-        F.count(F.lit(1)).alias("n_dow"),
-        F.percentile_approx("spend", 0.5, 10_000).alias("s_dow"),
-        F.percentile_approx("conv", 0.5, 10_000).alias("c_dow"),
+    ahead = F.filter(
+        F.sequence(F.lit(latest + dt.timedelta(days=1)), F.lit(latest + dt.timedelta(days=horizon))),
+        lambda d: F.dayofweek(d) == F.col("dow"),
     )
-    future = level.select("*", latest.alias("max_d")).select(
-        "*", F.explode(F.sequence(F.date_add("max_d", 1), F.date_add("max_d", horizon))).alias("date")
-    ).select("*", F.dayofweek("date").alias("dow"))
-    out = future.join(weekday, ["platform", "dow"], "left")
-    enough = F.coalesce(F.col("n_dow"), F.lit(0)) >= min_weekday_days
-    return out.select(
-        "platform", "date",
-        F.datediff("date", "max_d").cast("int").alias("horizon_day"),
-        F.when(enough, F.col("s_dow")).otherwise(F.col("s_all")).alias("spend_forecast"),
-        F.when(enough, F.col("c_dow")).otherwise(F.col("c_all")).alias("conversions_forecast"),
+    blend = {
+        c: (F.col("n") * F.col(f"{c}_dow") + overall_weight * F.col(f"{c}_all")) / (F.col("n") + overall_weight) for c in median
+    }
+    return weekday.select("*", F.explode(ahead).alias("date")).select(
+        "platform",
+        "date",
+        F.datediff("date", F.lit(latest)).cast("int").alias("horizon_day"),
+        blend["spend"].alias("spend_forecast"),
+        blend["conv"].alias("conversions_forecast"),
     )

@@ -85,13 +85,9 @@ def kpi_rolling_30d(raw: DataFrame) -> DataFrame:
 
 
 def _change_vs(cur: DataFrame, key: str, lag_days: int) -> DataFrame:
-    prev = cur.select(
-        F.date_add(F.col(key), lag_days).alias(key),
-        F.col("spend").alias("prev_spend"),
-        F.col("cac").alias("prev_cac"),
-        F.col("roas").alias("prev_roas"),
-    )
-    j = cur.join(prev, key, "left")
+    """Each day's or week's figures against those exactly ``lag_days`` before, if there are any."""
+    then = Window.orderBy(F.unix_date(key)).rangeBetween(-lag_days, -lag_days)
+    j = cur.select("*", *(F.max(c).over(then).alias(f"prev_{c}") for c in ("spend", "cac", "roas")))
     return j.select(
         key,
         "spend", "prev_spend", delta_pct("spend", "prev_spend").alias("spend_change_pct"),
