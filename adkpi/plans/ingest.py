@@ -37,10 +37,7 @@ def first_delivery(lines: DataFrame) -> str | None:
 
 def open_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> SpendStore:
     """The stored table at ``store_path``, created from the folder's table if missing."""
-    store = SpendStore(spark, store_path or run_dir(spark, "ads_spend_raw"))
-    if not store.exists():
-        store.create(tables.ads_spend_raw(spark, data_dir))
-    return store
+    return SpendStore(spark, store_path or run_dir(spark, "ads_spend_raw")).create(tables.ads_spend_raw(spark, data_dir))
 
 
 def select_files(lines: DataFrame, file_names) -> DataFrame:
@@ -165,8 +162,14 @@ def refresh_kpi_models(spark: SparkSession, data_dir: str, file_name: str | None
 
 
 def rebuild_from_landing(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
-    """Rebuild the stored table from nothing by replaying every delivery in arrival order."""
-    store = SpendStore(spark, store_path or run_dir(spark, "ads_spend_rebuilt")).create()
+    """Rebuild the stored table from nothing by replaying every delivery in arrival order.
+
+    ``store_path`` must not hold a table yet: rebuilding never removes one.
+    """
+    store = SpendStore(spark, store_path or run_dir(spark, "ads_spend_rebuilt"))
+    if store.exists():
+        raise ValueError(f"{store.path} already holds a table; rebuild into a new folder")
+    store.create()
     # Each line is parsed once; the rejected files and the rows both come from the kept parse.
     parsed = landing.parse_all_lines(tables.spend_csv_lines(spark, data_dir)).persist()
     try:

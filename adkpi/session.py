@@ -36,6 +36,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` ran to its end (dynamic overwrites leave no such sign)."""
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
+def mark_written(spark: SparkSession, path: str) -> None:
+    """Leave a mark at ``path`` that ``is_written`` finds."""
+    spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").json(path)
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the calling job has just written itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def list_dir_names(spark: SparkSession, path: str) -> set[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm

@@ -29,7 +29,7 @@ from adkpi.functions.measures import kpi_columns
 from adkpi.operators import upsert
 from adkpi.plans.store import LOAD_PART, SpendStore, touched_dates
 from adkpi.schema import LINES_SCHEMA
-from adkpi.session import path_exists
+from adkpi.session import is_written, mark_written
 from adkpi.sources import landing
 from adkpi.streaming.sources import run_available, stream_table
 
@@ -53,6 +53,13 @@ class KpiTable:
         )
         self.spark.catalog.refreshByPath(self.path)
 
+    def create(self, rows: DataFrame) -> "KpiTable":
+        """Fill the table from the stored rows, unless an earlier call has done so to the end."""
+        if not is_written(self.spark, self.path + "_created"):
+            self.write(rows, "initial")
+            mark_written(self.spark, self.path + "_created")
+        return self
+
     def read(self) -> DataFrame:
         parts = self.spark.read.parquet(self.path)
         sums = parts.groupBy("date").agg(F.sum("spend").alias("spend"), F.sum("conversions").alias("conversions"))
@@ -68,20 +75,23 @@ class DeliveryLoader:
     def _marker(self, kind: str, batch_id: int) -> str:
         return os.path.join(self.state_dir, kind, f"batch_id={batch_id}")
 
-    def _load_time(self, spark: SparkSession, batch_id: int) -> tuple[_dt.datetime, bool]:
+    def _load_time(self, spark: SparkSession, batch_id: int) -> int:
+        """The batch's load time in microseconds, the same one when it is replayed."""
         pending = self._marker("pending", batch_id)
-        if path_exists(spark, pending):
-            return spark.read.json(pending).first()["load_ts_micros"], True
+        if is_written(spark, pending):
+            return spark.read.json(pending).first()["load_ts_micros"]
         ts = _dt.datetime.now(_dt.timezone.utc)
         micros = int(ts.timestamp() * 1_000_000)
-        spark.createDataFrame([(batch_id, micros)], "batch_id long, load_ts_micros long").write.json(pending)
-        return micros, False
+        spark.createDataFrame([(batch_id, micros)], "batch_id long, load_ts_micros long").write.mode("overwrite").json(
+            pending
+        )
+        return micros
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if path_exists(spark, self._marker("done", batch_id)):
+        if is_written(spark, self._marker("done", batch_id)):
             return
-        micros, _ = self._load_time(spark, batch_id)
+        micros = self._load_time(spark, batch_id)
         load_ts = F.timestamp_micros(F.lit(micros))
         # Each line is parsed once; the file report and the typed rows both
         # come from the kept parse.
@@ -103,9 +113,7 @@ class DeliveryLoader:
                         rows.where(F.col("date").isNull()).select(cols)
                     )
                     self.kpi.write(fresh, load_id)
-            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").json(
-                self._marker("done", batch_id)
-            )
+            mark_written(spark, self._marker("done", batch_id))
         finally:
             for df in (rows, typed, parsed):
                 if df is not None:

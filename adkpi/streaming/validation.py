@@ -2,8 +2,8 @@
 
 A micro-batch holds whole files, so each file is judged once with all its
 lines.  Per batch the file reports, the lines of rejected files
-(quarantine) and the accepted files in arrival order (the hand-off to the
-ingest) are written under ``batch_id=<id>`` folders; a replayed batch
+(quarantine) and the lines of accepted ones (the hand-off to the ingest,
+which applies files in arrival order) are written under ``batch_id=<id>`` folders; a replayed batch
 overwrites its own folders, so no file is judged twice.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adkpi.schema import LINES_SCHEMA
 from adkpi.sources import landing
 from adkpi.streaming.sources import run_available
 
@@ -34,11 +35,7 @@ class FileValidator:
             report.write.mode("overwrite").parquet(self.path("reports", batch_id))
             bad = report.where(~F.col("valid")).select("file_name", "first_bad_line", "bad_field")
             batch.join(bad, "file_name", "left_semi").write.mode("overwrite").parquet(self.path("quarantine", batch_id))
-            (
-                report.where("valid").select("file_name", "arrived_at")
-                .orderBy("arrived_at", "file_name")
-                .write.mode("overwrite").parquet(self.path("accepted", batch_id))
-            )
+            batch.join(bad, "file_name", "left_anti").write.mode("overwrite").parquet(self.path("accepted", batch_id))
             report.unpersist()
         finally:
             batch.unpersist()
@@ -54,6 +51,13 @@ def file_reports(spark: SparkSession, validator: FileValidator) -> DataFrame:
     return spark.read.parquet(validator.path("reports")).select(REPORT_COLUMNS)
 
 
+def accepted_lines_stream(spark: SparkSession, validator: FileValidator) -> DataFrame:
+    """The lines of accepted files, streamed batch by batch from the validator's output."""
+    base = validator.path("accepted")
+    reader = spark.readStream.schema(LINES_SCHEMA).option("basePath", base)
+    return reader.parquet(os.path.join(base, "batch_id=*"))
+
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("arrived_at", T.TimestampType()),
