@@ -10,7 +10,7 @@ from adkpi.operators import approx, fitting, models
 from adkpi.sources import tables
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def raw(request, spark, data_root):
     return tables.ads_spend_raw(spark, os.path.join(data_root, request.param))
 

@@ -9,6 +9,7 @@ import csv
 import datetime as dt
 import os
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,16 +33,24 @@ def py_date(text):
     return dt.date(y, m, d)
 
 
+def py_number(text):
+    if set(text) - set("0123456789+-.eE"):
+        raise ValueError(text)
+    return Decimal(text)
+
+
 def py_spend(text):
-    if not re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", text):
+    value = float(py_number(text))
+    if value in (float("inf"), float("-inf")):
         raise ValueError(text)
-    return float(text)
+    return value
 
 
 def py_count(text):
-    if not re.fullmatch(r"[+-]?\d+(\.0*)?", text):
+    value = py_number(text)
+    if value != value.to_integral_value():
         raise ValueError(text)
-    return int(text.split(".")[0])
+    return int(value)
 
 
 def py_parse(line):
