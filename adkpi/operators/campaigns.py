@@ -8,6 +8,8 @@ before the shuffle; the global running share of the Pareto report is a
 distributed prefix sum over range partitions, never a single-task window.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -216,3 +218,39 @@ def kpi_rollup_cube(raw: DataFrame) -> DataFrame:
         F.sum("conversions").alias("conversions"),
     )
     return cube.select(*dims, "level", "spend", "conversions", *kpi_columns())
+
+
+def campaign_budget_pacing(raw: DataFrame, budgets: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Each campaign month's spend up to ``as_of`` (default: the latest date) and its run rate against the budget.
+
+    Spend rows by day and budget lines are laid in one table, so one shuffle
+    by campaign and month gives the budget, the running spend and their sums.
+    """
+    today = F.lit(as_of or raw.agg(F.max("date")).first()[0]).cast("date")
+    key = [*CAMPAIGN, "month_start"]
+    spent = raw.where(F.col("date") <= today).groupBy(*CAMPAIGN, "date").agg(F.sum("spend").alias("spend"))
+    planned = budgets.select(*CAMPAIGN, F.trunc("month", "month").alias("month_start"), F.col("amount")).where(F.col("month_start") <= today)
+    rows = spent.select(*CAMPAIGN, F.trunc("date", "month").alias("month_start"), "date", "spend").unionByName(planned, allowMissingColumns=True)
+    whole = Window.partitionBy(*key)
+    running = F.sum("spend").over(whole.orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
+    paced = rows.select(
+        "*",
+        F.round(F.sum("amount").over(whole), 2).alias("budget"),
+        F.round(F.coalesce(running, F.lit(0.0)), 2).alias("running"),
+    )
+    per = paced.groupBy(*key).agg(
+        F.first("budget").alias("budget"),
+        F.round(F.coalesce(F.sum("spend"), F.lit(0.0)), 2).alias("spend_to_date"),
+        F.min(F.when(F.col("running") > F.col("budget"), F.col("date"))).alias("exhausted_on"),
+    )
+    days = F.day(F.last_day("month_start"))
+    projected = F.col("spend_to_date") * days / F.least(days, F.datediff(today, "month_start") + 1)
+    status = (
+        F.when(F.col("budget").isNull(), "no budget")
+        .when(F.col("projected_spend") > 1.1 * F.col("budget"), "over")
+        .when(F.col("projected_spend") < 0.9 * F.col("budget"), "under")
+        .otherwise("on track")
+    )
+    return per.withColumn("projected_spend", projected).select(
+        *key, "budget", "spend_to_date", "projected_spend", status.alias("status"), "exhausted_on"
+    )

@@ -1,5 +1,7 @@
 """Read-only analytics jobs: trends, campaigns, data quality, sketches and fits."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adkpi.operators import approx, campaigns, fitting, quality, trends
@@ -140,3 +142,9 @@ def roas_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitting.spend_forecast(_raw(spark, data_dir))
+
+
+def campaign_budget_pacing(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Spend to date and run rate of every campaign month against its budget."""
+    budgets = tables.read_table(spark, data_dir, "campaign_budgets")
+    return campaigns.campaign_budget_pacing(tables.ads_spend_raw(spark, data_dir), budgets, as_of)

@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ["ads_spend_raw", "spend_csv_lines", "metric_requests", "questions"]
+TABLES = ["ads_spend_raw", "spend_csv_lines", "metric_requests", "questions", "campaign_budgets"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
