@@ -3,10 +3,10 @@
 Texts with equal sets are one node.  A chosen-path join finds candidates: the
 nodes are split again and again on sampled tokens that they share (positions
 of their min-hash sketches), and only nodes that share a whole path meet.
-Small buckets are compared pair by pair.  In large ones, which hold groups of
-copies, each node is compared with two fixed members, which is enough to tie
-a group together.  Runs are repeated until a pair at the threshold is found
-with the wanted chance.
+Each bucket is compared pair by pair on the sketches; large ones, which hold
+groups of copies or texts with a passage in common, are cut into tiles for
+that.  Runs are repeated until a pair at the threshold is found with the
+wanted chance.
 
 Candidates tied together by their sketches form groups.  Within a group every
 pair is then checked on the full sets, so links are exact.  Large groups are
@@ -137,15 +137,55 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(close))
 
 
+def connected_roots(left: np.ndarray, right: np.ndarray, linked: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` members the first one it is connected with, given which left ones are linked with which right ones."""
+    root = np.arange(size)
+    neighbours = np.zeros((size, size), bool)
+    neighbours[np.ix_(left, right)] = linked
+    neighbours |= neighbours.T
+    for start in range(size):
+        if root[start] == start:
+            reached = np.zeros(size, bool)
+            reached[start] = True
+            fresh = reached
+            while fresh.any():
+                fresh = neighbours[fresh].any(axis=0) & ~reached
+                reached |= fresh
+            root[reached] = start
+    return root
+
+
+def tile_pairs(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """``rows`` (with ``node`` and ``size``, that of their group) once for each pair (low, high) of tiles their tile is in."""
+    tiles = F.ceil(F.col("size") / size).cast("int")
+    placed = rows.withColumn("tile", F.pmod(F.xxhash64("node"), tiles).cast("int"))
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1))).select(
+        group, *(c for c in rows.columns if c not in (group, "size")),
+        "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
+    )
+
+
+def _tie(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("node")
+    tile, low, high, node = (rows[c].to_numpy() for c in ("tile", "low", "high", "node"))
+    sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint16).reshape(-1, SKETCH)
+    left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+    same = np.zeros((len(left), len(right)), np.uint8)
+    for i in range(SKETCH):
+        same += sketch[left, i][:, None] == sketch[right, i]
+    root = connected_roots(left, right, same >= SKETCH_CUT * SKETCH, len(node))
+    return pa.table({"a": node, "b": node[root]}).filter(pa.array(root != np.arange(len(node))))
+
+
 def candidate_links(nodes: DataFrame) -> DataFrame:
     """Links (a, b) between nodes that meet in a bucket and have similar sketches; they tie groups together."""
     members = nodes.select("node", F.explode(F.array_distinct("paths")).alias("bucket"))
     buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high")
-    ).where("n > 1")
+        F.count("*").alias("size"), F.min("node").alias("low"), F.max("node").alias("high")
+    ).where("size > 1")
     met = members.join(buckets, "bucket")
-    fixed = met.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    small = met.where((F.col("n") > 3) & (F.col("n") <= SMALL_BUCKET)).groupBy("bucket").agg(F.collect_set("node").alias("all"))
+    fixed = met.where("size <= 3").select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
+    small = met.where((F.col("size") > 3) & (F.col("size") <= SMALL_BUCKET)).groupBy("bucket").agg(F.collect_set("node").alias("all"))
     every = small.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b"))
     pairs = fixed.unionByName(every).where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     drawn = nodes.select("node", "sketch")
@@ -154,7 +194,10 @@ def candidate_links(nodes: DataFrame) -> DataFrame:
         .join(drawn.withColumnsRenamed({"node": "a", "sketch": "sketch_a"}), "a")
         .join(drawn.withColumnsRenamed({"node": "b", "sketch": "sketch_b"}), "b")
     )
-    return both.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike, "a long, b long")
+    alike = both.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike, "a long, b long")
+    large = met.where(F.col("size") > SMALL_BUCKET).select("bucket", "node", "size").join(drawn, "node")
+    tied = tile_pairs(large, "bucket", TILE).groupBy("bucket", "low", "high").applyInArrow(_tie, "a long, b long")
+    return alike.unionByName(tied)
 
 
 def _sets_of(size: int, bits):
@@ -225,19 +268,7 @@ def _count_links(threshold: float):
         else:
             links[left] = linked @ copies[right]
             links[right] = copies[left] @ linked
-        root = np.arange(len(node))
-        neighbours = np.zeros((len(node), len(node)), bool)
-        neighbours[np.ix_(left, right)] = linked
-        neighbours |= neighbours.T
-        for start in range(len(node)):
-            if root[start] == start:
-                reached = np.zeros(len(node), bool)
-                reached[start] = True
-                fresh = reached
-                while fresh.any():
-                    fresh = neighbours[fresh].any(axis=0) & ~reached
-                    reached |= fresh
-                root[reached] = start
+        root = connected_roots(left, right, linked, len(node))
         return pa.table({"node": node, "links": links, "root": node[root]})
 
     return count
@@ -262,16 +293,9 @@ def exact_links(df: DataFrame, text: str, nodes: DataFrame, groups: DataFrame, s
     bits = np.unpackbits(packed.view(np.uint8), bitorder="little").astype(bool)
     shared = spark.sparkContext.broadcast(bits)
     sets = df.select(F.col(f"`{text}`")).mapInArrow(_sets_of(size, shared), "node long, shingles array<long>")
-    tiles = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    placed = (
-        groups.join(tiles, "component")
-        .join(nodes.select("node", "copies"), "node")
-        .join(sets.dropDuplicates(["node"]), "node")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("component", "node", "copies", "shingles", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-    )
-    return placed.groupBy("component", "low", "high").applyInArrow(_count_links(threshold), "node long, links long, root long")
+    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
+    rows = sized.join(nodes.select("node", "copies"), "node").join(sets.dropDuplicates(["node"]), "node")
+    return tile_pairs(rows, "component", TILE).groupBy("component", "low", "high").applyInArrow(_count_links(threshold), "node long, links long, root long")
 
 
 def near_duplicates(
