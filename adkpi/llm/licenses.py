@@ -41,8 +41,8 @@ TEMPLATES = (
     Template("cc-by-nc", "Licensed under CC BY-NC 4.0", 1.0),
     Template("cc-by-sa", "Licensed under CC BY-SA 4.0", 1.0),
     Template("cc0", "To the extent possible under law the author has waived all copyright and related rights"),
-    Template("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    Template("mit", "Released under the MIT License"),
+    Template("gpl-3.0", "Licensed under the GNU General Public License, version 3", 1.0),
+    Template("mit", "Released under the MIT License", 1.0),
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
 )

@@ -54,6 +54,7 @@ def test_license_phrases_and_notices(spark, no_docs):
         (1, "x All rights\nRESERVED. Licensed under CC BY-NC 4.0. all rights reserved"),
         (2, "cc-by cc, by CC by"), (3, "rights all reserved"), (4, None), (5, "word " * 500 + "general public license"),
         (6, "licensed as it is under the apache license version 2.0"), (6, "licensed as it is under the apache license version 2.0"),
+        (7, "released under the apache license"), (8, "licensed under the gnu general public license version 2"),
     ]
     found = licenses.scan_licenses(spark.createDataFrame([(i, t, "old") for i, t in rows], "doc_id int, text string, labels string"))
     got = sorted((r.doc_id, r.n_phrases, r.first_word, r.last_word, r.phrase_labels, r.labels) for r in found.collect())
@@ -65,6 +66,8 @@ def test_license_phrases_and_notices(spark, no_docs):
         (5, 1, 500, 500, "gpl", "gpl"),
         (6, 0, None, None, "", "apache-2.0"),
         (6, 0, None, None, "", "apache-2.0"),
+        (7, 0, None, None, "", ""),
+        (8, 1, 4, 4, "gpl", "gpl"),
     ]
     assert licenses.scan_licenses(no_docs).count() == 0
 
@@ -221,6 +224,18 @@ def test_near_duplicates_equal_all_pairs(docs, texts, no_docs):
     assert set_join.near_duplicates(no_docs, "doc_id").count() == 0
 
 
+def test_near_copies_are_found_among_texts_with_a_long_passage_in_common(spark):
+    rng = random.Random(9)
+    make = lambda n: [f"w{rng.randrange(50_000)}" for _ in range(n)]
+    passage, rows = make(180), []
+    for i in range(0, 1200, 2):
+        own = make(60)
+        near = [f"other{k}" if k % 15 == 7 else w for k, w in enumerate(own)]
+        rows += [(i, " ".join(passage + own)), (i + 1, " ".join(passage + near))]
+    found = set_join.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"), "doc_id")
+    assert {(r.doc_id, r["class"], r.links) for r in found.collect()} == {(i, i - i % 2, 1) for i, _ in rows}
+
+
 def test_tiles_find_the_same_links(docs, monkeypatch):
     whole = sorted(set_join.near_duplicates(docs, "doc_id").collect())
     monkeypatch.setattr(set_join, "TILE", 2)
