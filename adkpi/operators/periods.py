@@ -210,6 +210,44 @@ def compare_custom_periods(raw: DataFrame, a_start, a_end, b_start, b_end) -> Da
     return _sql_rule_select(sums, (), periods=("a", "b"))
 
 
+DRIVER_DIMENSIONS = ("platform", "account", "campaign", "country", "device")
+
+
+def _changes(totals: dict[str, tuple]) -> list[Column]:
+    """Changes of CAC and ROAS, given (spend or NULL, spend, conversions, revenue) of both windows."""
+    last, prior = (sql_rule_ratios(*totals[p]) for p in PERIODS)
+    return [delta_pct(a, b) for a, b in zip(last, prior)]
+
+
+def kpi_change_drivers(raw: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """The 30-day changes of CAC and ROAS, and what they would be without each value of each dimension.
+
+    One row per dimension and value (NULL its own) with a row in either
+    window.  The totals are one row and known first, so leaving a value out
+    is a subtraction and every row is read twice, however many values there
+    are.  Spend is in cents: what is left is rounded to them.
+    """
+    rows = with_windows(raw, days)
+    periods = [(p, in_period(p)) for p in PERIODS]
+    known = {f"known_{p}": F.count(F.when(cond, F.col("spend"))) for p, cond in periods}
+    total = _period_sums_with(rows, periods, known).first()
+    values = F.array(*(F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in DRIVER_DIMENSIONS))
+    own = _period_sums_with(rows.select("*", F.inline(values)), periods, known, ["dimension", "value"])
+
+    every, rest = {}, {}
+    for p in PERIODS:
+        every[p] = tuple(F.lit(total[f"{c}_{p}"]).cast("double") for c in ("spend_raw", "spend", "conv", "rev"))
+        spend = F.round(F.lit(total[f"spend_{p}"]) - F.col(f"spend_{p}"), 2)
+        known_left = F.col(f"known_{p}") < total[f"known_{p}"]
+        conv, rev = (F.lit(total[f"{c}_{p}"]) - F.col(f"{c}_{p}") for c in ("conv", "rev"))
+        rest[p] = (F.when(known_left, spend), spend, conv, rev)
+    names = ("cac_delta_pct", "roas_delta_pct", "cac_delta_without", "roas_delta_without")
+    return own.select(
+        "dimension", "value", "spend_l30", "conv_l30", "spend_p30", "conv_p30",
+        *(c.alias(name) for c, name in zip(_changes(every) + _changes(rest), names)),
+    )
+
+
 WINDOW_DATES = ["l30_start", "l30_end", "p30_start", "p30_end", "max_d"]
 
 

@@ -95,6 +95,11 @@ def compare_30d_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.compare_30d_by(_raw(spark, data_dir), "country")
 
 
+def kpi_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the 30-day changes would be without each platform, account, campaign, country or device."""
+    return periods.kpi_change_drivers(_raw(spark, data_dir))
+
+
 def compare_custom_periods(spark: SparkSession, data_dir: str, a_start=None, a_end=None, b_start=None, b_end=None) -> DataFrame:
     d = DEFAULT_CUSTOM_PERIODS
     return periods.compare_custom_periods(
