@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adkpi.functions import csvfields
-from adkpi.operators import campaigns, fitting, quality, trends
+from adkpi.operators import campaigns, fitting, periods, quality, trends
 from tests.helpers import d, raw_rows
 
 
@@ -56,6 +56,22 @@ def test_stopped_campaign_keeps_its_last_date(spark):
     assert [tuple(r) for r in campaigns.stopped_campaigns(rows).collect()] == [("A", "off", 7.0, 2, d("2025-06-25"))]
 
 
+def test_changes_without_each_platform(spark):
+    raw = raw_rows(spark, [
+        {"date": "2025-05-10", "platform": "search", "spend": 100.0, "conversions": 10},
+        {"date": "2025-05-31", "platform": "audio", "spend": 50.0, "conversions": 0},
+        {"date": "2025-06-01", "platform": "search", "spend": 120.0, "conversions": 10},
+        {"date": "2025-06-30", "platform": None, "spend": 80.0, "conversions": 10},
+    ])
+    rows = periods.kpi_change_drivers(raw).where("dimension = 'platform'").collect()
+    got = {r.value: (r.spend_l30, r.conv_p30, r.cac_delta_pct, r.cac_delta_without) for r in rows}
+    assert got == {
+        "search": (120.0, 10, pytest.approx(-1 / 3), None),
+        "audio": (0.0, 0, pytest.approx(-1 / 3), 0.0),
+        None: (80.0, 0, pytest.approx(-1 / 3), pytest.approx(-0.2)),
+    }
+
+
 def test_exact_duplicates_are_found(spark):
     row = {"date": "2025-07-01", "spend": 1.0}
     found = quality.exact_duplicate_rows(raw_rows(spark, [row, row, {**row, "spend": 2.0}])).collect()
