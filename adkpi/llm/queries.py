@@ -7,7 +7,9 @@ and hashes by document, which are easy to compare between runs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adkpi.llm import decontamination, katz, languages, licenses, personal_data, sentencepieces, set_join, toxicity, vector_search
+from adkpi.llm import (
+    decontamination, katz, languages, licenses, minhash, personal_data, phrases, sentencepieces, set_join, toxicity, vector_search,
+)
 from adkpi.sources.tables import read_table
 
 
@@ -108,3 +110,14 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (fold(5) != 1).alias("training"))
     found = katz.score_texts(docs, "training", "doc_id")
     return found.select("doc_id", (fold(5) == 1).alias("held_out"), *found.columns[1:])
+
+
+def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of near duplicates of every document; the first of each is marked to be kept."""
+    found = minhash.duplicate_components(read_table(spark, data_dir, "documents"), "doc_id")
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("component") == F.col("doc_id")).alias("kept"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language of the documents."""
+    return phrases.mine_collocations(read_table(spark, data_dir, "documents"))

@@ -80,7 +80,7 @@ def word_starts(data: np.ndarray, starts: np.ndarray, inside: np.ndarray) -> tup
     return at, np.searchsorted(at, starts)
 
 
-def _hash_chunk(data: np.ndarray, starts: np.ndarray, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_chunk(data: np.ndarray, starts: np.ndarray, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of consecutive texts and the number of words before each."""
     inside = word_byte[data]
     at, before = word_starts(data, starts, inside)
@@ -98,7 +98,7 @@ def hash_words(column: pa.Array, word_byte: np.ndarray = WORDS) -> TextWords:
     """The words of every text of an Arrow string column; null has none."""
     hashes, first, total = [np.zeros(0, np.uint64)], [], 0
     for data, starts in text_chunks(column):
-        found, before = _hash_chunk(data, starts, word_byte)
+        found, before = hash_chunk(data, starts, word_byte)
         hashes.append(found)
         first.append(before + total)
         total += len(found)
