@@ -16,8 +16,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adkpi.operators import deliveries, models, upsert
+from adkpi.operators import deliveries, history, models, upsert
 from adkpi.plans.store import SpendStore, touched_dates
+from adkpi.schema import RAW_SCHEMA
 from adkpi.session import run_dir
 from adkpi.sources import landing, tables
 
@@ -47,37 +48,46 @@ def select_files(lines: DataFrame, file_names) -> DataFrame:
     return lines.where(F.col("file_name").isin(names))
 
 
-def upsert_batch(store: SpendStore, batch: DataFrame, load_ts=None, sequential: bool = False,
-                 load_id: str | None = None) -> int:
-    """Replace the keys of ``batch`` in ``store`` and add its rows.
+def replace_in_store(
+    store: SpendStore, rows: DataFrame, load_ts, load_id: str | None = None, initial: DataFrame | None = None
+) -> list[_dt.date]:
+    """Replace the keys of ``rows`` in the stored table and add the rows; returns the dates they touch.
 
-    ``batch`` holds typed rows with file_name and arrived_at.  With
-    ``sequential`` the files are applied one after another in arrival order
-    (the latest file holding a key wins); otherwise they form one batch and
-    all their rows are added.  Only the touched date partitions are read and
-    rewritten, and undated rows are added as the load's own folder, all in
-    one write job.  Returns the number of touched dates.
+    Only the touched date partitions are read and rewritten, and undated rows
+    are added as the load's own folder, all in one write job.  A table that
+    does not exist yet is created from ``initial`` with the load applied, so
+    nothing is written twice.
+    """
+    if not store.exists():
+        start = initial if initial is not None else store.spark.createDataFrame([], RAW_SCHEMA)
+        store.create(upsert.anti_join_keys(start, rows), upsert.with_lineage(rows, load_ts), load_id)
+        return touched_dates(rows)[0]
+    dates, undated = touched_dates(rows)
+    if dates or undated:
+        store.replace_partitions(upsert.replace_by_key(store.read_dates(dates), rows, load_ts), load_id)
+    return dates
+
+
+def upsert_batch(
+    store: SpendStore, batch: DataFrame, load_ts=None, sequential: bool = False, load_id: str | None = None, initial: DataFrame | None = None
+) -> int:
+    """Load a batch of typed rows with file_name and arrived_at; returns the number of touched dates.
+
+    With ``sequential`` the files are applied one after another in arrival
+    order (the latest file holding a key wins); otherwise they form one batch
+    and all their rows are added.
     """
     load_ts = load_ts if load_ts is not None else now_utc()
     # The batch rows feed the date lookup and the write; keep them for both.
     batch = batch.persist()
     rows = (upsert.latest_delivery_rows(batch) if sequential else batch).persist()
     try:
-        dates, undated = touched_dates(rows)
-        if not dates and not undated:
-            return 0
-        stored = store.read_dates(dates)
-        store.replace_partitions(upsert.replace_by_key(stored, rows, load_ts), load_id)
-        return len(dates)
+        return len(replace_in_store(store, rows, load_ts, load_id, initial))
     finally:
         rows.unpersist()
         batch.unpersist()
 
 
-def append_batch_rows(store: SpendStore, batch: DataFrame, load_ts=None) -> None:
-    store.append(upsert.with_lineage(batch, load_ts or now_utc()))
-
-
 # ---- read-only jobs over landed lines ---------------------------------------
 
 
@@ -131,28 +141,32 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_path: str | None
 
 def append_batch(spark: SparkSession, data_dir: str, file_names=None, store_path: str | None = None) -> DataFrame:
     """Add every row of a batch (default: every landed file) with lineage."""
-    store = open_store(spark, data_dir, store_path)
-    lines = select_files(tables.spend_csv_lines(spark, data_dir), file_names)
-    append_batch_rows(store, landing.typed_rows(lines))
+    store = SpendStore(spark, store_path or run_dir(spark, "ads_spend_raw"))
+    batch = landing.typed_rows(select_files(tables.spend_csv_lines(spark, data_dir), file_names))
+    rows = upsert.with_lineage(batch, now_utc())
+    if store.exists():
+        store.append(rows)
+    else:
+        store.create(tables.ads_spend_raw(spark, data_dir), rows)
     return store.read()
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str, file_names=None, store_path: str | None = None) -> DataFrame:
     """Replace stored rows by the keys of one batch (default: every landed file)."""
-    store = open_store(spark, data_dir, store_path)
+    store = SpendStore(spark, store_path or run_dir(spark, "ads_spend_raw"))
     lines = select_files(tables.spend_csv_lines(spark, data_dir), file_names)
-    upsert_batch(store, landing.typed_rows(lines))
+    upsert_batch(store, landing.typed_rows(lines), initial=tables.ads_spend_raw(spark, data_dir))
     return store.read()
 
 
 def ingest_delivery(spark: SparkSession, data_dir: str, file_name: str | None = None, store_path: str | None = None) -> DataFrame:
     """Load one delivery (default: the first to arrive), rejecting it whole if any value is invalid."""
-    store = open_store(spark, data_dir, store_path)
+    store, initial = SpendStore(spark, store_path or run_dir(spark, "ads_spend_raw")), tables.ads_spend_raw(spark, data_dir)
     lines = tables.spend_csv_lines(spark, data_dir)
     name = file_name or first_delivery(lines)
     if name is not None:
-        upsert_batch(store, landing.typed_rows(select_files(lines, name)))
-    return store.read()
+        upsert_batch(store, landing.typed_rows(select_files(lines, name)), initial=initial)
+    return store.create(initial).read()
 
 
 def refresh_kpi_models(spark: SparkSession, data_dir: str, file_name: str | None = None, store_path: str | None = None) -> DataFrame:
@@ -180,3 +194,18 @@ def rebuild_from_landing(spark: SparkSession, data_dir: str, store_path: str | N
     finally:
         parsed.unpersist()
     return store.read()
+
+
+def compact_spend_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Merge the small files that recurring loads leave in the stored table; no row changes."""
+    store = open_store(spark, data_dir, store_path)
+    store.compact()
+    return store.read()
+
+
+def spend_row_history(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write every row the table holds at any time while all deliveries are applied in arrival order, with its validity."""
+    out = out_path or run_dir(spark, "spend_row_history")
+    typed = landing.typed_rows(tables.spend_csv_lines(spark, data_dir))
+    history.row_history(tables.ads_spend_raw(spark, data_dir), typed).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

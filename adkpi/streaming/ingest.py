@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from adkpi.functions.measures import kpi_columns
 from adkpi.operators import upsert
-from adkpi.plans.store import LOAD_PART, SpendStore, touched_dates
+from adkpi.plans.ingest import replace_in_store
+from adkpi.plans.store import LOAD_PART, SpendStore
 from adkpi.schema import LINES_SCHEMA
 from adkpi.session import is_written, mark_written
 from adkpi.sources import landing
@@ -69,8 +70,8 @@ class KpiTable:
 class DeliveryLoader:
     """foreachBatch function applying each micro-batch of landed lines to a store."""
 
-    def __init__(self, store: SpendStore, state_dir: str, kpi: KpiTable | None = None):
-        self.store, self.state_dir, self.kpi = store, state_dir, kpi
+    def __init__(self, store: SpendStore, state_dir: str, kpi: KpiTable | None = None, initial: DataFrame | None = None):
+        self.store, self.state_dir, self.kpi, self.initial = store, state_dir, kpi, initial
 
     def _marker(self, kind: str, batch_id: int) -> str:
         return os.path.join(self.state_dir, kind, f"batch_id={batch_id}")
@@ -102,17 +103,14 @@ class DeliveryLoader:
             report.where(~F.col("valid")).write.mode("overwrite").parquet(self._marker("rejected", batch_id))
             typed = landing.typed_of_parsed(parsed.where("is_data").drop("is_data")).persist()
             rows = upsert.latest_delivery_rows(typed).persist()
-            dates, undated = touched_dates(rows)
             load_id = f"load-{micros}"
-            if dates or undated:
-                stored = self.store.read_dates(dates)
-                self.store.replace_partitions(upsert.replace_by_key(stored, rows, load_ts), load_id)
-                if self.kpi is not None:
-                    cols = ["date", "spend", "conversions"]
-                    fresh = self.store.read_dates(dates).select(cols).unionByName(
-                        rows.where(F.col("date").isNull()).select(cols)
-                    )
-                    self.kpi.write(fresh, load_id)
+            dates = replace_in_store(self.store, rows, load_ts, load_id, self.initial)
+            if self.kpi is not None:
+                cols = ["date", "spend", "conversions"]
+                fresh = self.store.read_dates(dates).select(cols).unionByName(
+                    rows.where(F.col("date").isNull()).select(cols)
+                )
+                self.kpi.write(fresh, load_id)
             mark_written(spark, self._marker("done", batch_id))
         finally:
             for df in (rows, typed, parsed):
@@ -125,9 +123,12 @@ def landed_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_incremental_ingest(lines: DataFrame, store: SpendStore, work_dir: str,
-                             kpi: KpiTable | None = None) -> None:
-    """Apply every available landed file to ``store``, resuming from the checkpoint."""
-    loader = DeliveryLoader(store, os.path.join(work_dir, "state"), kpi)
+                             kpi: KpiTable | None = None, initial: DataFrame | None = None) -> None:
+    """Apply every available landed file to ``store``, resuming from the checkpoint.
+
+    If the table does not exist yet, the first load creates it from ``initial``.
+    """
+    loader = DeliveryLoader(store, os.path.join(work_dir, "state"), kpi, initial)
     run_available(lines.writeStream.foreachBatch(loader), os.path.join(work_dir, "checkpoint"))
 
 

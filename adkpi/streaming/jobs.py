@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adkpi.plans.ingest import open_store
+from adkpi.plans.store import SpendStore
 from adkpi.schema import QUESTIONS_SCHEMA, REQUESTS_SCHEMA
 from adkpi.session import is_written, run_dir
 from adkpi.sources import tables
@@ -28,9 +29,9 @@ def incremental_ingest(
 ) -> DataFrame:
     """Apply every landed delivery to the stored table in arrival order."""
     work = work_dir or run_dir(spark, "incremental_ingest")
-    store = open_store(spark, data_dir, store_path or os.path.join(work, "ads_spend_raw"))
-    ingest.start_incremental_ingest(ingest.landed_lines_stream(spark, data_dir), store, work)
-    return store.read()
+    store, initial = SpendStore(spark, store_path or os.path.join(work, "ads_spend_raw")), tables.ads_spend_raw(spark, data_dir)
+    ingest.start_incremental_ingest(ingest.landed_lines_stream(spark, data_dir), store, work, initial=initial)
+    return store.create(initial).read()
 
 
 def streaming_kpi_daily(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -80,6 +80,27 @@ def test_opening_finishes_an_interrupted_load(spark, tmp_path):
     assert spends(SpendStore(spark, path).create().read()) == [2.0, 3.0]
 
 
+def test_an_unfinished_load_never_undoes_a_later_one(spark, tmp_path):
+    path = str(tmp_path / "store")
+    store = SpendStore(spark, path).create(raw_rows(spark, [{"date": "2025-07-01", "spend": 1.0}]))
+    for later, left in ((store.replace_partitions, [3.0]), (store.append, [3.0, 8.0])):
+        store.stage(raw_rows(spark, [{"date": "2025-07-01", "spend": 8.0}]), "stopped")
+        later(raw_rows(spark, [{"date": "2025-07-01", "spend": 3.0}]))
+        for reader in (store, SpendStore(spark, path).create()):
+            assert spends(reader.read()) == left
+
+
+def test_first_load_repeated_after_a_stop_adds_nothing(spark, folder, tmp_path):
+    work = tmp_path / "work"
+    store, state = SpendStore(spark, str(tmp_path / "store")), str(work / "state")
+    lines, initial = spark.read.parquet(folder + "/spend_csv_lines.parquet"), spark.read.parquet(folder + "/ads_spend_raw.parquet")
+    DeliveryLoader(store, state, initial=initial)(lines, 0)
+    assert spends(store.read()) == [2.0, 5.0, 9.0]
+    os.rename(work / "state" / "done", work / "state" / "lost")
+    DeliveryLoader(store, state, initial=initial)(lines, 0)
+    assert spends(store.read()) == [2.0, 5.0, 9.0]
+
+
 def test_rebuilding_refuses_a_filled_table(spark, folder, tmp_path):
     path = str(tmp_path / "rebuilt")
     assert spends(ingest.rebuild_from_landing(spark, folder, path)) == [5.0, 9.0]

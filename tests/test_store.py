@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from adkpi.plans.store import SpendStore
 from adkpi.session import list_dir_names, run_dir, workspace_dir
 from tests.helpers import d, raw_rows
@@ -30,3 +32,45 @@ def test_undated_rows_get_a_folder_per_load(spark, scratch):
     store.replace_partitions(raw_rows(spark, [{"date": None, "spend": 3.0}]), load_id="second")
     assert sorted(r.spend for r in store.read().collect()) == [2.0, 3.0]
     assert store.read().where("date is null").count() == 2
+
+
+def loaded_store(spark, path):
+    """A table with many small files: made-up rows of three dates and of five loads without a date."""
+    store = SpendStore(spark, path).create(raw_rows(spark, [{"date": None, "spend": 0.5}, {"date": "2025-07-03", "country": "", "spend": 9.0}]))
+    for i in range(5):
+        store.append(raw_rows(spark, [{"date": None, "campaign": " C ", "spend": float(i)}, {"date": "2025-07-01", "spend": float(i)}, {"date": "2025-07-01", "spend": float(i)}]), f"load-{i}")
+    return store
+
+
+def contents(store):
+    return sorted(map(str, store.read().collect()))
+
+
+def test_compacting_merges_files_and_keeps_rows(spark, tmp_path):
+    store = loaded_store(spark, str(tmp_path / "store"))
+    before, files = contents(store), store.files().count()
+    store.compact()
+    assert contents(store) == before and files == 12 and store.files().count() == 4
+    assert list_dir_names(spark, store.partition_path(None)) >= {"load_part=packed", "load_part=load-4"}
+    store.compact()
+    assert contents(store) == before
+    # The last load is repeated, then another one follows.
+    store.replace_partitions(raw_rows(spark, [{"date": None, "campaign": " C ", "spend": 4.0}]), "load-4")
+    assert contents(store) == before
+
+
+@pytest.mark.parametrize("step", ["_write_staged", "stage"])
+def test_a_stop_while_compacting_loses_nothing(spark, tmp_path, monkeypatch, step):
+    store = loaded_store(spark, str(tmp_path / "store"))
+    before = contents(store)
+
+    def stop(*args):
+        raise InterruptedError
+
+    monkeypatch.setattr(store, step, stop)
+    with pytest.raises(InterruptedError):
+        store.compact()
+    again = SpendStore(spark, store.path)
+    assert contents(again) == before
+    again.compact()
+    assert contents(again) == before and again.files().count() == 4
