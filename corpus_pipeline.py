@@ -16,6 +16,9 @@ from adkpi.llm import decontamination, languages, personal_data, sentencepieces,
 from adkpi.session import run_dir
 from adkpi.sources.tables import read_table
 
+# Words in a row that a text must share with benchmark items to be dropped.
+COPIED_WORDS = 8
+
 
 def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go.
@@ -31,24 +34,28 @@ def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of near duplicates."""
+    """One document of each class of near duplicates; null texts and texts without words have no duplicates but exact ones."""
     return set_join.drop_near_duplicates(docs, "doc_id")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that repeat no window of a benchmark item."""
+    """Documents that repeat no passage of benchmark items of ``COPIED_WORDS`` words or more; null texts stay.
+
+    Shorter items are single words and phrases that any text may hold.
+    """
     found = decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return found.where(F.size("hit_spans") == 0).select(docs.columns)
+    copied = F.exists("hit_spans", lambda span: span["end"] - span["start"] >= COPIED_WORDS)
+    return found.where(~copied).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with marks in place of personal data and lengths to match."""
+    """All documents, with marks in place of personal data and lengths to match; null texts stay null."""
     masked = personal_data.mask_personal_data(docs, personal_data.train_spans())
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document; ``round_trip`` tells that they decode to its text."""
+    """Token ids of every document; ``round_trip`` tells that they decode to its text.  Null texts have none."""
     return sentencepieces.encode_texts(docs, sentencepieces.read_model(), keep=["doc_id", "lang", "source"])
 
 
