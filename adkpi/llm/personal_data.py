@@ -6,7 +6,8 @@ atoms (runs of letters and digits, or single signs).  Every run of at most
 ``MAX_ATOMS`` atoms may be an entity of any kind; features of the whole run
 (its digits, checksum, groups, neighbours) give its score.  Dynamic programming
 then picks the boundaries and kinds with the highest total.  What the rules
-find is always kept, and the model chooses around it.
+find is always kept, and only the text around it is searched, so a log full of
+addresses takes no longer than its length asks for.
 
 No table says where personal data is, so the model learns from made-up lines.
 """
@@ -31,6 +32,7 @@ _TRIGGER = re.compile("[0-9@]")
 _STRETCH = re.compile(r"[^\s0-9@]*[0-9@]\S*(?:\s+(?:[().-]+(?!\S)|[^\s0-9@]*[0-9@]\S*))*")
 _ATOM = re.compile(r"[^\W_]+|.", re.S)
 _CUE = re.compile(r"(\w+)\W{0,6}$")
+_PHONE_CUES = {"call", "phone", "tel", "telephone", "mobile", "cell", "fax", "whatsapp", "sms"}
 _SECRET_CUES = {"token", "key", "secret", "password", "passwd", "pwd", "apikey", "auth"}
 
 
@@ -67,7 +69,7 @@ def stretches(text: str) -> Iterator[tuple[int, str]]:
 FEATURES = (
     "any", "one_at", "domain", "luhn", "digits_9_15", "digits_12_19", "digits_few", "quad", "plus", "only_digits_and_gaps",
     "groups_3", "has_letter", "long_mixed", "hex", "secret_cue", "cut_word", "odd_edge", "blank_in_word", "colon_or_slash",
-    "goes_on", "sentence_end_inside",
+    "goes_on", "sentence_end_inside", "area_code", "phone_cue", "years_or_date", "book_number", "decimal", "card_groups",
 )
 
 
@@ -102,6 +104,12 @@ def span_features(text: str, start: int, end: int, cue: str) -> list[bool]:
         ":" in span or "/" in span,
         (before != "" and before in "._%+-(@") or (after[:1] in (".", "-", "_", "@") and text[end + 1 : end + 2].isalnum()),
         re.search(r"[.,!\"] ", span) is not None,
+        re.match(r"(\+[0-9]+ ?)?\([0-9]{2,5}\)", span) is not None,
+        cue in _PHONE_CUES,
+        re.search(r"(?<![0-9])(19|20)[0-9]{2}(?![0-9])", span) is not None,
+        len(digits) == 13 and digits[:3] in ("978", "979"),
+        re.search(r"[0-9][.,][0-9]", span) is not None,
+        re.fullmatch(r"[0-9]{4}([ .-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}", span) is not None,
     ]
 
 
@@ -114,12 +122,20 @@ class Lattice:
     features: np.ndarray
 
     @classmethod
-    def build(cls, text: str, cue: str = "") -> "Lattice":
+    def build(cls, text: str, cue: str = "", taken: Sequence[tuple[int, int]] = ()) -> "Lattice":
+        """The lattice of a stretch; no candidate touches a range that is ``taken``."""
+        held = bytearray(len(text))
+        for a, b in taken:
+            held[a:b] = b"\1" * (b - a)
         bounds = [m.start() for m in _ATOM.finditer(text)] + [len(text)]
         spans = []
         for i, a in enumerate(bounds[:-1]):
-            if text[a].isalnum() or text[a] in "+(":
-                for j in range(i + 1, min(i + MAX_ATOMS, len(bounds) - 1) + 1):
+            if not held[a] and (text[a].isalnum() or text[a] in "+("):
+                last = min(i + MAX_ATOMS, len(bounds) - 1)
+                free = held.find(1, a, bounds[last])
+                for j in range(i + 1, last + 1):
+                    if 0 <= free < bounds[j]:
+                        break
                     if text[bounds[j] - 1].isalnum() and bounds[j] - a >= 5:
                         spans.append((i, j))
         cues = {}
@@ -129,14 +145,13 @@ class Lattice:
         rows = [span_features(text, bounds[i], bounds[j], cues[i]) for i, j in spans]
         return cls(bounds, spans, np.array(rows, float).reshape(len(spans), len(FEATURES)))
 
-    def best(self, weights: np.ndarray, blocked: Sequence[tuple[int, int]] = ()) -> list[tuple[int, int, str]]:
-        """The entities of the highest total score, as (start, end, kind), none touching a blocked range."""
+    def best(self, weights: np.ndarray) -> list[tuple[int, int, str]]:
+        """The entities of the highest total score, as (start, end, kind)."""
         scores = self.features @ weights
         ending: dict[int, list] = {}
         for (i, j), row in zip(self.spans, scores):
             k = int(row.argmax())
-            a, b = self.bounds[i], self.bounds[j]
-            if row[k] > 0 and not any(a < e and s < b for s, e in blocked):
+            if row[k] > 0:
                 ending.setdefault(j, []).append((row[k], i, k))
         total, choice = [0.0], [None]
         for j in range(1, len(self.bounds)):
@@ -180,26 +195,41 @@ def made_up_lines(lines: int, seed: int = 3) -> Iterator[tuple[str, list[tuple[i
     rng = random.Random(seed)
     number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
     word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(2, 9)))
+
+    def card() -> str:
+        digits = number(15)
+        digits += next(c for c in "0123456789" if passes_luhn(digits + c))
+        return rng.choice(["", " ", "-", "."]).join(digits[i : i + 4] for i in range(0, 16, 4))
+
     entities = {
         "email": lambda: f"{word()}{rng.choice(['', '.', '_', '-'])}{rng.choice([word(), number(2)])}@{word()}{rng.choice(['', number(1)])}.{rng.choice(['com', 'example.org', 'co.uk'])}",
         "ip": lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)),
-        "card": lambda: rng.choice(["", " ", "-"]).join(number(4) for _ in range(4)),
+        "card": card,
         "phone": lambda: rng.choice(
             [f"+{number(1)} ({number(3)}) {number(3)}-{number(4)}", f"({number(3)}) {number(3)}-{number(4)}", f"+{number(2)} {number(3)} {number(7)}"]
         ),
         "secret": lambda: f"{rng.randint(0, 9)}a" + "".join(rng.choice("0123456789abcdef") for _ in range(rng.randint(22, 46))),
     }
+    year = lambda: f"{rng.choice([19, 20])}{number(2)}"
+    several = lambda make, sign: sign.join(make() for _ in range(rng.randint(2, 6)))
+    # Numbers that name nobody: dates, versions, amounts, tables, book and order numbers.
     others = (
-        lambda: f"20{number(2)}-{number(2)}-{number(2)}", lambda: f"{number(2)}.{number(1)}", lambda: f"v{number(1)}.{number(1)}.{number(2)}",
+        lambda: f"{year()}-{number(2)}-{number(2)}", lambda: f"{number(2)}.{number(1)}", lambda: f"v{number(1)}.{number(1)}.{number(2)}",
         lambda: f"{number(1)},{number(3)},{number(3)}", lambda: f"{number(2)}:{number(2)}:{number(2)}", lambda: f"{word()}{number(2)}",
         lambda: f"{number(4)}", lambda: f"@{word()}", lambda: f"1.{number(2)}.{number(1)}", lambda: f"{number(6)}",
+        lambda: f"{year()}-{number(2)}-{number(2)} {number(2)}", lambda: several(year, " "), lambda: f"{year()}-{year()}",
+        lambda: several(lambda: number(rng.randint(1, 5)), " "), lambda: several(lambda: f"{number(rng.randint(1, 4))}.{number(rng.randint(1, 8))}", " "),
+        lambda: f"{number(1)}.{number(rng.randint(7, 17))}", lambda: f"978-{number(1)}-{number(2)}-{number(6)}-{number(1)}",
+        lambda: number(rng.randint(7, 18)), lambda: f"{number(3)}-{number(7)}-{number(7)}", lambda: f"{number(2)}.{number(2)}.{year()}",
     )
+    # A number may pass a card's checksum by chance; the rules take such ones, so they teach nothing here.
+    plain = lambda: next(text for text in iter(lambda: rng.choice(others)(), None) if not passes_luhn(_digits(text) or "1") or len(_digits(text)) < 12)
     for _ in range(lines):
         text, truth = "", []
         for _ in range(rng.randint(1, 3)):
-            kind = rng.choice([*KINDS, None, None])
+            kind = rng.choice([*KINDS, None, None, None, None])
             if kind is None:
-                text += rng.choice(others)()
+                text += plain()
             else:
                 text += 'token="' if kind == "secret" and rng.random() < 0.7 else ""
                 value = entities[kind]()
@@ -209,7 +239,7 @@ def made_up_lines(lines: int, seed: int = 3) -> Iterator[tuple[str, list[tuple[i
         yield text.rstrip(), truth
 
 
-def train_spans(lines: int = 250, passes: int = 6, rate: float = 0.5) -> np.ndarray:
+def train_spans(lines: int = 500, passes: int = 6, rate: float = 0.5) -> np.ndarray:
     """Weights by feature and kind, fitted to made-up lines by gradient ascent with a rate per weight."""
     examples = []
     for text, truth in made_up_lines(lines):
@@ -240,7 +270,7 @@ class SpanFinder:
             for m in pattern.finditer(stretch)
             if holds(m.group())
         ]
-        added = Lattice.build(stretch, cue).best(self.weights, [r[:2] for r in ruled])
+        added = Lattice.build(stretch, cue, [r[:2] for r in ruled]).best(self.weights)
         return ruled + [(*a, False) for a in added]
 
     def find(self, text: str) -> list[tuple[int, int, str, bool]]:

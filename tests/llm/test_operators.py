@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -163,6 +164,39 @@ def test_span_model_is_right_on_unseen_made_up_lines():
     assert right >= 0.9 * lines
 
 
+def test_ordinary_numbers_are_no_personal_data():
+    rng = random.Random(9)
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    lines = ["1998 1999 2000 2001", "2024-03-12 09", "ISBN 978-3-16-148410-0", "12.03.2011 - 13.04.2012", "pages 100-200, 3000"]
+    for _ in range(500):
+        lines += [f"{rng.random() * 10 ** rng.randint(0, 6):.{rng.randint(2, 12)}f}", f"order {number(11)}", " ".join(number(3) for _ in range(7))]
+    finder = personal_data.SpanFinder(personal_data.train_spans())
+    added = [line for line in lines if any(not by_rule for *_, by_rule in finder.find(f"the {line} of"))]
+    assert not added
+    # Made-up data that no rule covers is still found.
+    assert [f[:3] for f in finder.find('call (555) 010-9999, token="9a3f5c7e9b1d3f5a7c9e1b3d"')] == [(5, 19, "phone"), (28, 52, "secret")]
+
+
+def test_a_log_of_addresses_takes_seconds():
+    finder = personal_data.SpanFinder(personal_data.train_spans(lines=20))
+    begin = time.monotonic()
+    assert len(finder.find(" ".join(f"10.{i % 250}.{i // 250 % 250}.7" for i in range(100_000)))) == 100_000
+    assert time.monotonic() - begin < 60
+
+
+def test_best_segmentation_equals_a_full_search():
+    rng, weights = random.Random(2), personal_data.train_spans(lines=60)
+    for _ in range(60):
+        text = "".join(rng.choice(["12", "345", "6789", "a1b", ".", " ", "-", "@", "+", "("]) for _ in range(9)).strip() + "7"
+        lattice = personal_data.Lattice.build(text)
+        value = dict(zip(lattice.spans, (lattice.features @ weights).max(axis=1)))
+        best = {len(lattice.bounds) - 1: 0.0}
+        search = lambda i: best[i] if i in best else max([search(i + 1), *(v + search(j) for (a, j), v in value.items() if a == i)])
+        place = {b: i for i, b in enumerate(lattice.bounds)}
+        found = sum(value[place[a], place[b]] for a, b, _ in lattice.best(weights))
+        assert found == pytest.approx(search(0))
+
+
 def test_languages_and_mixed_spans(spark, no_docs):
     rng = random.Random(1)
     speak = {"aa": "the thing with that other".split(), "bb": "der schöne und nicht dieser".split(), "cc": "это слово есть здесь".split()}
