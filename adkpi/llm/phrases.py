@@ -28,6 +28,8 @@ NO_LANGUAGE = "und"
 # Occurrences of phrases that a part of the corpus-wide summary takes in, and that a task gathers before it sums them up.
 PART_MASS = 1 << 23
 TASK_MASS = 1 << 22
+# Counted phrases that wait until they are merged.
+MERGE_ROWS = 1 << 18
 # Capacity of a summary, in multiples of its mass divided by the least frequency.
 SLACK = 8
 FILTER_BITS = 27
@@ -76,25 +78,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(n))], names=["lang", "n"])
 
 
+def part_runs(key: np.ndarray, parts: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Which parts some sorted keys belong to, and where the keys of each of these begin and end."""
+    part = (key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    first = np.flatnonzero(np.diff(part, prepend=~part[:1]))
+    return pa.array(part[first].astype(np.int64)), first, np.append(first[1:], len(part))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of all batches, one at a time: their values may be large."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield tuple(column[i].as_py() for column in batch.columns)
+
+
 def _summarise(parts: int):
     """Distinct phrases of a task with their counts, one row for each part that gets any; counts of one are left out."""
 
     def rows(keys: list[np.ndarray]) -> pa.RecordBatch:
         key, n = np.unique(np.concatenate(keys), return_counts=True)
-        part = (key >> np.uint64(32)) % np.uint64(parts)
-        order = np.lexsort((n == 1, part))
-        key, n, part = key[order].astype(np.uint32), n[order].astype(np.uint32), part[order]
-        first = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
-        repeated = np.add.reduceat(n > 1, first)
-        ends = np.append(first[1:], len(part))
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(part[first].astype(np.int64)),
-                pa.array([key[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-                pa.array([n[a : a + k].tobytes() for a, k in zip(first, repeated)], pa.binary()),
-            ],
-            names=["part", "keys", "counts"],
-        )
+        part, first, ends = part_runs(key, parts)
+        packed, counts = [], []
+        for a, b in zip(first, ends):
+            repeated, low = n[a:b] > 1, key[a:b].astype(np.uint32)
+            packed.append(np.concatenate([low[repeated], low[~repeated]]).tobytes())
+            counts.append(n[a:b][repeated].astype(np.uint32).tobytes())
+        return pa.RecordBatch.from_arrays([part, pa.array(packed, pa.binary()), pa.array(counts, pa.binary())], names=["part", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, mass = [], 0
@@ -158,16 +167,15 @@ def _merge_summaries(capacity: int, least: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, summary = None, None
-        for batch in batches:
-            for own, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                if own != part:
-                    if summary:
-                        yield blocks(summary)
-                    part, summary = own, Summary(capacity, least)
-                n = np.ones(len(keys) // 4, np.int64)
-                repeated = np.frombuffer(counts, np.uint32)
-                n[: len(repeated)] = repeated
-                summary.add(np.frombuffer(keys, np.uint32), n)
+        for own, keys, counts in _rows(batches):
+            if own != part:
+                if summary:
+                    yield blocks(summary)
+                part, summary = own, Summary(capacity, least)
+            n = np.ones(len(keys) // 4, np.int64)
+            repeated = np.frombuffer(counts, np.uint32)
+            n[: len(repeated)] = repeated
+            summary.add(np.frombuffer(keys, np.uint32), n)
         if summary:
             yield blocks(summary)
 
@@ -193,13 +201,49 @@ def _survivor_bits(summaries: DataFrame, parts: int, capacity: int, least: int)
 
 
 def _merge_counts(tables: list[pa.Table]) -> pa.Table:
-    rows = pa.concat_tables(tables)
-    _, first, place = np.unique(rows["key"].to_numpy(), return_index=True, return_inverse=True)
+    rows = pa.concat_tables(tables).combine_chunks()
+    _, first, place = np.unique(rows["key"].to_numpy().view(np.uint64), return_index=True, return_inverse=True)
     n = np.bincount(place, rows["n"].to_numpy()).astype(np.int64)
     return rows.take(pa.array(first)).set_column(rows.schema.get_field_index("n"), "n", pa.array(n))
 
 
-def _count_survivors(shared):
+def _deal(rows: pa.Table, parts: int) -> pa.RecordBatch:
+    """One row for each part that gets any of ``rows``, sorted by key, which it holds in Arrow's stream format, compressed."""
+    part, first, ends = part_runs(rows["key"].to_numpy().view(np.uint64), parts)
+    packed = []
+    for a, b in zip(first, ends):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(rows.slice(a, b - a))
+        packed.append(sink.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([part, pa.array(packed, pa.binary())], names=["part", "rows"])
+
+
+def _add_up(least: int):
+    """Exact counts of each part's phrases; those below ``least`` go."""
+
+    def frequent(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+        rows = _merge_counts(tables)
+        return rows.filter(pa.array(rows["n"].to_numpy() >= least)).to_batches(1 << 16)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, tables, waiting = None, [], 0
+        for own, packed in _rows(batches):
+            if own != part:
+                if tables:
+                    yield from frequent(tables)
+                part, tables, waiting = own, [], 0
+            tables.append(pa.ipc.open_stream(packed).read_all())
+            waiting += tables[-1].num_rows
+            if waiting > MERGE_ROWS:
+                tables, waiting = [_merge_counts(tables)], 0
+        if tables:
+            yield from frequent(tables)
+
+    return run
+
+
+def _count_survivors(shared, parts: int):
     """Exact counts of the phrases that the table of bits lets through, with their words; single words come with their text."""
 
     def of_chunk(table: np.ndarray, data: np.ndarray, starts: np.ndarray, language: np.ndarray, hashes: np.ndarray) -> Iterator[pa.Table]:
@@ -228,14 +272,13 @@ def _count_survivors(shared):
                 new = list(of_chunk(table, *chunk))
                 found += new
                 rows += sum(t.num_rows for t in new)
-                if rows >= TASK_MASS // 2:
-                    found = [_merge_counts(found)]
-                    rows = found[0].num_rows
-                    if rows >= TASK_MASS // 4:
-                        yield from found[0].to_batches(1 << 16)
-                        found, rows = [], 0
-        if rows:
-            yield from _merge_counts(found).combine_chunks().to_batches(1 << 16)
+                if rows >= MERGE_ROWS:
+                    found, rows = [_merge_counts(found)], 0
+                    if found[0].num_rows >= 4 * MERGE_ROWS:
+                        yield _deal(found[0], parts)
+                        found = []
+        if found:
+            yield _deal(_merge_counts(found), parts)
 
     return run
 
@@ -250,9 +293,8 @@ def frequent_phrases(texts: DataFrame, words: int, least: int) -> DataFrame:
     summaries = texts.mapInArrow(_summarise(parts), "part long, keys binary, counts binary")
     shared = texts.sparkSession.sparkContext.broadcast(_survivor_bits(summaries, parts, capacity, least))
     longs = ", ".join(f"{c} long" for c in ("key", "language", "size", "n", *_WORDS))
-    counted = texts.mapInArrow(_count_survivors(shared), f"{longs}, text string")
-    described = F.first(F.struct("language", "size", *_WORDS, "text")).alias("phrase")
-    return counted.groupBy("key").agg(F.sum("n").alias("n"), described).where(F.col("n") >= least).select("key", "n", "phrase.*")
+    counted = texts.mapInArrow(_count_survivors(shared, parts), "part long, rows binary").repartition(parts, "part")
+    return counted.sortWithinPartitions("part").mapInArrow(_add_up(least), f"{longs}, text string")
 
 
 def _parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
