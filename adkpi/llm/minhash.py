@@ -28,6 +28,8 @@ SHINGLE_WORDS = 2
 THRESHOLD = 80
 RECALL = 0.998
 GROUP_HASHES = 3
+# Text that a task turns into shingles at a time.
+SLICE_BYTES = 1 << 21
 # Shingles that a tile of a group holds.
 TILE = 1 << 21
 
@@ -45,7 +47,7 @@ def table_side(threshold: int = THRESHOLD, recall: float = RECALL) -> int:
 
 def token_shingles(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(shingles of some consecutive texts, where each text's begin and end); a text of fewer words is one shingle."""
-    for part in column_slices(column):
+    for part in column_slices(column, SLICE_BYTES):
         words = hash_words(part, TOKENS)
         n = np.diff(words.first)
         length = np.minimum(n, size)
