@@ -113,3 +113,36 @@ def refund_rows_by_account(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(pos, F.col("spend"))), F.lit(0.0)).alias("gross_spend"),
     )
     return per.where(F.col("refund_rows") > 0)
+
+
+def dimension_near_spellings(raw: DataFrame, columns: tuple[str, ...] = ("platform", "account", "campaign", "device")) -> DataFrame:
+    """Pairs of values of a column that one inserted, deleted or replaced character turns into each other.
+
+    Two such values have a common form once at most one character is deleted
+    from each.  So values are joined on hashes of all those forms, and only
+    what meets there is compared in full; no value is held against all others.
+    """
+    names = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns)))
+    values = raw.select(names.alias("v")).where("v.value is not null").groupBy("v.column_name", "v.value").agg(F.count("*").alias("rows"))
+    size = F.length("value")
+    shorter = F.transform(
+        F.sequence(F.lit(1), F.greatest(size, F.lit(1))),
+        lambda i: F.xxhash64(F.concat(F.substring(F.col("value"), F.lit(1), i - 1), F.substring(F.col("value"), i + 1, size))),
+    )
+    forms = values.select("*", F.explode(F.array_distinct(F.concat(F.array(F.xxhash64("value")), shorter))).alias("form"))
+    near = forms.select("column_name", "form", F.col("value").alias("near_value"), F.col("rows").alias("near_rows"))
+    met = forms.join(near, ["column_name", "form"]).where("value < near_value and abs(length(value) - length(near_value)) <= 1")
+    found = met.where(F.levenshtein("value", "near_value", 1) == 1)
+    return found.select("column_name", "value", "near_value", "rows", "near_rows").distinct()
+
+
+def suspect_spend_rows(raw: DataFrame, times: float = 20.0, least: int = 10) -> DataFrame:
+    """Stored rows whose spend is more than ``times`` their campaign's median spend, refunds included.
+
+    The median is that of spends above 0; campaigns with fewer than ``least`` of them are left out.
+    """
+    usual = raw.where("spend > 0").groupBy("account", "campaign").agg(F.percentile("spend", 0.5).alias("typical_spend"), F.count("*").alias("n"))
+    usual = usual.where(F.col("n") >= least).select(F.col("account").alias("a"), F.col("campaign").alias("c"), "typical_spend")
+    same = F.col("account").eqNullSafe(F.col("a")) & F.col("campaign").eqNullSafe(F.col("c"))
+    found = raw.join(usual, same).where(F.abs("spend") > times * F.col("typical_spend"))
+    return found.select("date", *DIMENSIONS, "spend", "load_date", "source_file_name", "typical_spend", (F.col("spend") / F.col("typical_spend")).alias("factor"))

@@ -12,7 +12,7 @@ request, and no theta join is needed.
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adkpi.functions.dates import parse_iso_date
@@ -154,3 +154,52 @@ def metrics_payload_json(answers: DataFrame) -> DataFrame:
     """
     body = F.to_json(F.struct(*PAYLOAD_FIELDS), {"ignoreNullFields": "false"})
     return answers.select("request_id", *PAYLOAD_FIELDS, "error", body.alias("json"))
+
+
+def request_kpis_by_platform(requests: DataFrame, raw: DataFrame) -> DataFrame:
+    """The KPIs of every valid request per platform value that has rows in its range.
+
+    Running totals per platform are kept for every day of the data, so a range
+    of any length costs two lookups: its last day and the day before its first.
+    Totals are whole cents, so a sum that cancels out is exactly 0.
+    """
+    cents = F.expr("try_cast(spend as decimal(28, 2))")
+    daily = raw.where(F.col("date").isNotNull()).groupBy("platform", "date").agg(
+        F.count("*").alias("n"), F.count(cents).alias("known"), F.sum(cents).alias("spend"), F.sum("conversions").alias("conversions")
+    )
+    bounds = daily.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
+    blank = daily.select("platform").distinct().withColumn("b", bounds).select(
+        "platform", F.explode(F.sequence(F.date_sub("b.lo", 1), F.col("b.hi"))).alias("date")
+    )
+    totals = ["n", "known", "spend", "conversions"]
+    running = Window.partitionBy("platform").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    every = daily.unionByName(blank, allowMissingColumns=True).groupBy("platform", "date").agg(*(F.sum(c).alias(c) for c in totals))
+    summed = every.select("platform", "date", *(F.coalesce(F.sum(c).over(running), F.lit(0)).alias(c) for c in totals))
+    # One row a day with the totals of all platforms, in the same order every day.
+    days = summed.groupBy("date").agg(F.sort_array(F.collect_list(F.struct("platform", *totals))).alias("all"))
+
+    valid = parsed_requests(requests).where("start_d <= end_d")
+    ranges = valid.select("start_d", "end_d").distinct().withColumn("b", bounds).where("start_d <= b.hi and end_d >= b.lo")
+    ranges = ranges.select("start_d", "end_d", F.date_sub(F.greatest("start_d", "b.lo"), 1).alias("before"), F.least("end_d", "b.hi").alias("last"))
+    found = ranges.join(days.toDF("last", "upto"), "last").join(days.toDF("before", "base"), "before")
+    pair = found.select("start_d", "end_d", F.explode(F.arrays_zip("upto", "base")).alias("p"))
+    sums = pair.select("start_d", "end_d", F.col("p.upto.platform").alias("platform"), *((F.col(f"p.upto.{c}") - F.col(f"p.base.{c}")).alias(c) for c in totals))
+    spend, conv = F.col("spend").cast("double"), F.col("conversions")
+    answers = sums.where("n > 0").select(
+        "start_d", "end_d", "platform", spend.alias("spend"), conv.cast("bigint").alias("conversions"), revenue(conv).alias("revenue"),
+        F.when((conv != 0) & (F.col("known") > 0), spend / conv.cast("double")).alias("cac"),
+        F.when(spend != 0, revenue(conv) / spend).alias("roas"),
+    )
+    return valid.select("request_id", "start_d", "end_d").join(answers, ["start_d", "end_d"]).drop("start_d", "end_d")
+
+
+def request_volume_by_client(requests: DataFrame, clients: DataFrame) -> DataFrame:
+    """Requests per client and UTC day: how many, how many invalid, how many that repeat another one's range."""
+    named = parsed_requests(requests).join(clients.select("request_id", "client"), "request_id", "left")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("requested_at") / F.lit(86_400_000_000)).cast("int"))
+    asked = named.groupBy("client", day.alias("day"), "start", "end").agg(
+        F.count("*").alias("n"), F.count_if(F.col("start_d").isNull() | F.col("end_d").isNull()).alias("bad")
+    )
+    return asked.groupBy("client", "day").agg(
+        F.sum("n").alias("requests"), F.sum("bad").alias("invalid_requests"), (F.sum("n") - F.count("*")).alias("repeated_requests")
+    )

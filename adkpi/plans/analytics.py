@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adkpi.operators import approx, campaigns, fitting, quality, trends
+from adkpi.operators import approx, campaigns, fitting, quality, ranges, trends
+from adkpi.session import run_dir
 from adkpi.sources import tables
 
 
@@ -148,3 +149,30 @@ def campaign_budget_pacing(spark: SparkSession, data_dir: str, as_of: dt.date |
     """Spend to date and run rate of every campaign month against its budget."""
     budgets = tables.read_table(spark, data_dir, "campaign_budgets")
     return campaigns.campaign_budget_pacing(tables.ads_spend_raw(spark, data_dir), budgets, as_of)
+
+
+def dimension_near_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dimension_near_spellings(_raw(spark, data_dir))
+
+
+def suspect_spend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.suspect_spend_rows(_raw(spark, data_dir))
+
+
+def spend_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fitting.spend_forecast_accuracy(_raw(spark, data_dir))
+
+
+def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current daily spend split anew between campaigns; the curves behind it are stored once for the search."""
+    path = run_dir(spark, "budget_reallocation")
+    fitting.reallocation_inputs(_raw(spark, data_dir)).write.parquet(path)
+    return fitting.reallocate_budget(spark.read.parquet(path))
+
+
+def request_kpis_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranges.request_kpis_by_platform(tables.metric_requests(spark, data_dir), _raw(spark, data_dir))
+
+
+def request_volume_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranges.request_volume_by_client(tables.metric_requests(spark, data_dir), tables.read_table(spark, data_dir, "request_clients"))

@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ["ads_spend_raw", "spend_csv_lines", "metric_requests", "questions", "campaign_budgets"]
+TABLES = ["ads_spend_raw", "spend_csv_lines", "metric_requests", "questions", "campaign_budgets", "request_clients"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
