@@ -2,9 +2,9 @@
 
 A delivery line holds ten comma-separated fields.  A field is either bare
 text, or text in double quotes in which a doubled quote stands for one
-quote.  No field holds a line break, so each line is split on its own by
-Spark's CSV reader (``from_csv``) and a file can be split across tasks
-freely.
+quote.  Each line, or record whose quoted text holds line breaks, is split on
+its own by Spark's CSV reader (``from_csv``), so a file can be split across
+tasks freely.
 """
 
 from pyspark.sql import Column
@@ -25,6 +25,9 @@ _SPLIT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # Line breaks inside quoted text stay as they are.
+    "multiLine": "true",
+    "lineSep": "\n",
 }
 # A quoted field: a double quote at the start of a field up to the closing
 # quote that ends it; a doubled quote inside stands for one quote.  The

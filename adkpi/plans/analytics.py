@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adkpi.operators import approx, campaigns, fitting, quality, ranges, trends
+from adkpi.operators import approx, campaigns, fitting, levels, quality, ranges, trends
 from adkpi.session import run_dir
 from adkpi.sources import tables
 
@@ -176,3 +176,7 @@ def request_kpis_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_volume_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.request_volume_by_client(tables.metric_requests(spark, data_dir), tables.read_table(spark, data_dir, "request_clients"))
+
+
+def kpi_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return levels.kpi_change_points(_raw(spark, data_dir))

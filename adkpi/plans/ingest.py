@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from adkpi.operators import deliveries, history, models, upsert
 from adkpi.plans.store import SpendStore, touched_dates
-from adkpi.schema import RAW_SCHEMA
+from adkpi.schema import CSV_COLUMNS, RAW_SCHEMA
 from adkpi.session import run_dir
-from adkpi.sources import landing, tables
+from adkpi.sources import csvfiles, landing, tables
 
 
 def now_utc() -> _dt.datetime:
@@ -196,6 +196,29 @@ def rebuild_from_landing(spark: SparkSession, data_dir: str, store_path: str | N
     return store.read()
 
 
+def load_export(spark: SparkSession, path: str, store_path: str | None = None) -> DataFrame:
+    """Load CSV exports of any size into the stored table; returns the loaded rows with their line numbers.
+
+    Quoted text may hold line breaks; a row's line_no is the line on which it
+    starts.  If any value is invalid nothing is loaded, and the error names
+    the first such line of a file.
+    """
+    staged = run_dir(spark, "export_rows")
+    parsed = landing.parse_all_lines(csvfiles.read_records(spark, path), filtered=False).where("is_data")
+    conformed = landing.fill_counts(landing.conform_schema(parsed, ["file_name", "line_no", "bad_fields"]))
+    conformed.write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    bad = rows.where(F.size("bad_fields") > 0).agg(F.min(F.struct("line_no", "file_name", "bad_fields")).alias("first")).first()["first"]
+    if bad:
+        raise ValueError(f"nothing loaded: line {bad['line_no']} of {bad['file_name']} has invalid {', '.join(bad['bad_fields'])}")
+    store = SpendStore(spark, store_path or run_dir(spark, "ads_spend_raw"))
+    if store.exists():
+        replace_in_store(store, rows, now_utc())
+    else:
+        store.create(load=upsert.with_lineage(rows, now_utc()))
+    return rows.select("line_no", *CSV_COLUMNS)
+
+
 def compact_spend_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge the small files that recurring loads leave in the stored table; no row changes."""
     store = open_store(spark, data_dir, store_path)

@@ -12,11 +12,14 @@ A file with any invalid value is rejected whole; ``file_report`` tells, per
 file, whether it loads and where the first bad value sits.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adkpi.functions import csvfields as cf
 from adkpi.schema import COUNT_MEASURES, CSV_COLUMNS, DIMENSIONS, LINES_SCHEMA, RAW_SCHEMA
+from adkpi.sources import csvfiles
 
 # Names used in bad-field lists, in column order.
 CHECKED_FIELDS = ["date", "spend", *COUNT_MEASURES]
@@ -26,17 +29,17 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of a landing folder as delivery lines.
 
     Each line keeps its file name, the file's modification time as arrival
-    time and its 1-based line number.  Files are read whole per task so the
-    numbering is exact.
+    time and its 1-based line number.  Files may have any size.
     """
-    return whole_files_to_lines(spark.read.text(path, wholetext=True))
+    return csvfiles.read_lines(spark, path).select([F.col(f.name).cast(f.dataType) for f in LINES_SCHEMA.fields])
 
 
 def stream_landing_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Stream CSV files as they land in a folder, as delivery lines.
 
     With one file per trigger each micro-batch is exactly one delivery, in
-    the order the files land.
+    the order the files land.  Each file is read by one task, so it must fit
+    into memory; larger ones are for ``read_landing_files``.
     """
     reader = spark.readStream
     if max_files_per_trigger:
@@ -170,10 +173,10 @@ def fill_counts(df: DataFrame) -> DataFrame:
     return df.fillna(0, subset=COUNT_MEASURES)
 
 
-def conform_schema(df: DataFrame) -> DataFrame:
-    """The ten CSV columns in table order, cast to the stored types."""
+def conform_schema(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns to keep, then the ten CSV columns in table order, cast to the stored types."""
     types = {f.name: f.dataType for f in RAW_SCHEMA.fields}
-    return df.select([F.col(c).cast(types[c]).alias(c) for c in CSV_COLUMNS])
+    return df.select(*keep, *[F.col(c).cast(types[c]).alias(c) for c in CSV_COLUMNS])
 
 
 def typed_rows(lines: DataFrame) -> DataFrame:
