@@ -133,8 +133,9 @@ def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nda
     active = np.searchsorted(-lengths, -np.arange(longest), "left")
     n, k = len(lengths), scores.shape[1]
     total = np.zeros((n, k), np.float32)
-    came_from = np.empty(scores.shape, np.int8)
-    own, every = np.arange(k, dtype=np.int8), np.arange(n)
+    number = np.min_scalar_type(-max(k, 1))
+    came_from = np.empty(scores.shape, number)
+    own, every = np.arange(k, dtype=number), np.arange(n)
     for t in range(longest):
         a = active[t]
         now, rows = total[:a], begin[:a] + t
@@ -143,7 +144,7 @@ def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nda
         came_from[rows] = np.where(now >= switch, own, best[:, None])
         np.maximum(now, switch, out=now)
         now += scores[rows]
-    labels = np.empty(len(scores), np.int8)
+    labels = np.empty(len(scores), number)
     state = total.argmax(axis=1)
     for t in range(longest - 1, -1, -1):
         a = active[t]

@@ -41,7 +41,7 @@ def _merges(pieces: Sequence, known: dict[str, int]) -> list[tuple[str, str]]:
     """Pairs of pieces that join into a piece, best score first."""
     found = []
     for p in pieces:
-        if p.type in (p.NORMAL, p.USER_DEFINED, p.UNUSED):
+        if p.type in (p.NORMAL, p.UNUSED):
             splits = [(p.piece[:i], p.piece[i:]) for i in range(1, len(p.piece))]
             own = sorted((known[a], known[b], a, b) for a, b in splits if a in known and b in known)
             found += [(-p.score, n, a, b) for n, (_, _, a, b) in enumerate(own)]
@@ -54,7 +54,7 @@ def rebuild_core(spec: proto.ModelProto) -> models.Model:
     if trainer.model_type == trainer.UNIGRAM:
         return models.Unigram([(p.piece, p.score) for p in spec.pieces], trainer.unk_id, trainer.byte_fallback)
     if trainer.model_type == trainer.BPE:
-        plain = {p.piece: i for i, p in enumerate(spec.pieces) if p.type in (p.NORMAL, p.USER_DEFINED, p.UNUSED)}
+        plain = {p.piece: i for i, p in enumerate(spec.pieces) if p.type in (p.NORMAL, p.UNUSED)}
         return models.BPE(
             {p.piece: i for i, p in enumerate(spec.pieces)}, _merges(spec.pieces, plain), cache_capacity=0,
             unk_token=trainer.unk_piece, fuse_unk=True, byte_fallback=trainer.byte_fallback,
@@ -68,7 +68,9 @@ class PieceCodec:
     No piece reaches over the start of a run of spaces, so a text's tokens are
     those of its chunks (spaces and the characters after them).  Chunks repeat
     a lot: each distinct one is encoded once and the texts are put together
-    from the results.
+    from the results.  Symbols that a pair-merging model defines are taken out
+    first, the longest one at each place: they are neither normalised nor
+    merged with what surrounds them.
     """
 
     KNOWN_CHUNKS = 150_000
@@ -81,7 +83,11 @@ class PieceCodec:
         self.charsmap = normalizers.Precompiled(norm.precompiled_charsmap) if norm.precompiled_charsmap else None
         self.squeeze, self.prefixed = norm.remove_extra_whitespaces, norm.add_dummy_prefix
         self.encoder = Tokenizer(rebuild_core(spec))
-        splits = not any(SPACE in p.piece.lstrip(SPACE) for p in spec.pieces)
+        merging = spec.trainer_spec.model_type == spec.trainer_spec.BPE
+        self.symbols = {p.piece: i for i, p in enumerate(spec.pieces) if merging and p.type == p.USER_DEFINED}
+        longest_first = sorted(self.symbols, key=len, reverse=True)
+        self.symbol = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.symbols else None
+        splits = not any(SPACE in p.piece.lstrip(SPACE) for p in spec.pieces if p.piece not in self.symbols)
         self.chunks = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if splits else "(?s).+")
         pieces = [bytes([int(p.piece[3:5], 16)]) if p.type == p.BYTE else self._plain(p, spec) for p in spec.pieces]
         self.piece_bytes = np.frombuffer(b"".join(pieces), np.uint8)
@@ -91,7 +97,8 @@ class PieceCodec:
 
     def normalize(self, text: str) -> str:
         if self.charsmap:
-            text = self.charsmap.normalize_str(text)
+            parts = self.symbol.split(text) if self.symbol else [text]
+            text = "".join(part if i % 2 else self.charsmap.normalize_str(part) for i, part in enumerate(parts))
         if self.squeeze:
             text = re.sub(" {2,}", " ", text.strip(" "))
         return (" " + text if self.prefixed and text else text).replace(" ", SPACE)
@@ -103,12 +110,19 @@ class PieceCodec:
         return (spec.trainer_spec.unk_surface if piece.type == piece.UNKNOWN else piece.piece.replace(SPACE, " ")).encode()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.tokens, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.known = {symbol: n for n, symbol in enumerate(self.symbols)}
+        self.tokens, self.lengths = np.array([*self.symbols.values()], np.int32), np.ones(len(self.symbols), np.int64)
+
+    def _split(self, text: str) -> list[str]:
+        """The chunks and symbols of a normalised text."""
+        if not self.symbol:
+            return self.chunks.findall(text)
+        parts = enumerate(self.symbol.split(text))
+        return [chunk for i, part in parts for chunk in ([part] if i % 2 else self.chunks.findall(part))]
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """(token ids of all texts, number of ids before each text and in all)."""
-        split = [self.chunks.findall(self.normalize(t)) for t in texts]
+        split = [self._split(self.normalize(t)) for t in texts]
         if len(self.known) > self.KNOWN_CHUNKS:
             self._forget()
         fresh = list(set().union(*split) - self.known.keys())
@@ -134,6 +148,7 @@ class PieceCodec:
     def verify(self, model: bytes, texts: Sequence[str] = PROBES) -> None:
         """Raises unless ids and texts equal those of the SentencePiece library itself."""
         original = SentencePieceProcessor(model_proto=model)
+        texts = [*texts, *(f"a{s}b {s}{s} c" for s in self.symbols)]
         ids, first = self.encode(texts)
         own = [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])]
         wanted = original.encode(list(texts))
