@@ -37,6 +37,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
+        F.array_max("hit_shares").alias("containment"),
     )
 
 

@@ -1,25 +1,26 @@
 """Exact top-k search by inner product over sparse integer vectors.
 
-Every vector component is a term with an integer weight.  The candidates of
-a task are held as postings, one list of (vector, weight) per term.  A block
-of queries scatters its own term weights, multiplied with the postings, into
-one dense score array per query (term-at-a-time accumulation).  Each task
-keeps the best k of every query by partial selection, and a last step merges
-the tasks' lists.
-
-Queries are taken in blocks of a fixed size, each compared with all
-candidates, so neither the driver nor a task ever holds more than one block.
+Every vector component is a term with an integer weight.  Candidates are
+held as postings, one list of (vector, weight) per term.  A block of queries
+scatters its own term weights, multiplied with the postings, into one dense
+score array per query (term-at-a-time accumulation).  The best k of every
+query are kept by partial selection, and a last step merges these lists.
+
+Queries and candidates are both cut into blocks of a fixed size, and each task
+compares one block of queries with one of candidates.  So a single job does
+the whole search, no vector passes through the driver, and a task needs the
+same memory at any size of either side.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 4096
-CANDIDATE_BLOCK = 4096
+QUERY_BLOCK = 16384
+CANDIDATE_BLOCK = 16384
+# Queries and candidates whose scores are held at a time.
+QUERY_STEP, CANDIDATE_STEP = 256, 4096
 SCALE = 256
 LIMIT = 1 << 62
 
@@ -90,6 +91,7 @@ def search_top_k(
     vector: str = "embedding",
     scale: int = SCALE,
     query_block: int = QUERY_BLOCK,
+    candidate_block: int = CANDIDATE_BLOCK,
 ) -> DataFrame:
     """The k candidates with the highest inner product for each query row, compared with every candidate.
 
@@ -102,52 +104,59 @@ def search_top_k(
     counts; repeated candidate rows each count.  Scores beyond the long range
     are clamped to it.
     """
-    session = candidates.sparkSession
     wanted = usable(queries, vector_id, vector).groupBy("id").agg(F.min("v").alias("v"))
     rows = usable(candidates, vector_id, vector)
-    blocks = 1 + wanted.count() // query_block
-    found = None
-    for block in range(blocks):
-        part = wanted.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).collect()
-        width = max((len(r["v"]) for r in part), default=0)
-        terms = to_terms([np.array(r["v"], float) for r in part], width, scale)
-        shared = session.sparkContext.broadcast((np.array([r["id"] for r in part], np.int64), terms))
-        best = rows.mapInArrow(_searcher(shared, k, scale), "query_id long, vec_id long, score long")
-        found = best if found is None else found.union(best)
+    query_blocks, candidate_blocks = 1 + queries.count() // query_block, 1 + candidates.count() // candidate_block
+
+    def in_block(blocks: int) -> Column:
+        return F.pmod(F.xxhash64("id", "v"), F.lit(blocks))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+
+    asked = wanted.select(in_block(query_blocks).alias("q"), every(candidate_blocks).alias("c"), "id", "v")
+    held = rows.select(every(query_blocks).alias("q"), in_block(candidate_blocks).alias("c"), "id", "v")
+    found = asked.groupBy("q", "c").cogroup(held.groupBy("q", "c")).applyInArrow(
+        lambda left, right: best_matches(left, right, k, scale), "query_id long, vec_id long, score long"
+    )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _searcher(shared, k: int, scale: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, terms = shared.value
-        best: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in query_ids]
-        for batch in batches:
-            for start in range(0, batch.num_rows if len(query_ids) else 0, CANDIDATE_BLOCK):
-                piece = batch.slice(start, CANDIDATE_BLOCK)
-                ids = piece.column(0).to_numpy(zero_copy_only=False)
-                vectors = piece.column(1)
-                lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
-                flat = vectors.flatten().to_numpy(zero_copy_only=False)
-                vectors = np.split(flat, np.cumsum(lengths)[:-1])
-                scaled = to_terms(vectors, terms.shape[1], scale)
-                for q in range(0, len(query_ids), 256):
-                    scores = accumulate(terms[q : q + 256], scaled)
-                    for i, row in enumerate(scores, start=q):
-                        other = ids != query_ids[i]
-                        at = np.flatnonzero(other)
-                        at = at[select_best(row[at], ids[at], k)]
-                        kept = row[at]
-                        if kept.dtype == object:
-                            kept = np.array([max(-(2**63), min(2**63 - 1, int(x))) for x in kept], np.int64)
-                        old_ids, old = best[i]
-                        all_ids, all_scores = np.append(old_ids, ids[at]), np.append(old, kept.astype(np.int64))
-                        top = np.lexsort((all_ids, -all_scores))[:k]
-                        best[i] = all_ids[top], all_scores[top]
-        of = np.repeat(query_ids, [len(x) for x, _ in best])
-        if len(of):
-            columns = [of, np.concatenate([x for x, _ in best]), np.concatenate([s for _, s in best])]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
-
-    return search
+def vectors_of(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Ids and vectors of a table of (id, v) rows."""
+    column = table.column("v").combine_chunks()
+    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
+    flat = column.flatten().to_numpy(zero_copy_only=False)
+    return table.column("id").to_numpy(), np.split(flat, np.cumsum(lengths)[:-1]) if len(lengths) else []
+
+
+def best_matches(queries: pa.Table, candidates: pa.Table, k: int, scale: int) -> pa.Table:
+    """The k best of a block of candidates for each of a block of queries."""
+    (query_ids, wanted), (ids, vectors) = vectors_of(queries), vectors_of(candidates)
+    width = max((len(v) for v in wanted), default=0)
+    terms = to_terms(wanted, width, scale)
+    best = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in query_ids]
+    for start in range(0, len(ids) if len(query_ids) else 0, CANDIDATE_STEP):
+        near = ids[start : start + CANDIDATE_STEP]
+        scaled = to_terms(vectors[start : start + CANDIDATE_STEP], width, scale)
+        for q in range(0, len(query_ids), QUERY_STEP):
+            for i, row in enumerate(accumulate(terms[q : q + QUERY_STEP], scaled), start=q):
+                at = np.flatnonzero(near != query_ids[i])
+                at = at[select_best(row[at], near[at], k)]
+                kept = row[at]
+                if kept.dtype == object:
+                    kept = np.array([max(-(2**63), min(2**63 - 1, int(x))) for x in kept], np.int64)
+                old_ids, old = best[i]
+                all_ids, all_scores = np.append(old_ids, near[at]), np.append(old, kept.astype(np.int64))
+                top = np.lexsort((all_ids, -all_scores))[:k]
+                best[i] = all_ids[top], all_scores[top]
+    none = [np.zeros(0, np.int64)]
+    return pa.table(
+        {
+            "query_id": np.repeat(query_ids, [len(x) for x, _ in best]).astype(np.int64),
+            "vec_id": np.concatenate(none + [x for x, _ in best]),
+            "score": np.concatenate(none + [s for _, s in best]),
+        }
+    )

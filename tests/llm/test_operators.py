@@ -73,6 +73,18 @@ def test_license_phrases_and_notices(spark, no_docs):
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
+def contained(own, items):
+    """The largest share of an item's ten-word windows within any stretch of a text as long as the item."""
+    windows = lambda of, size: {tuple(of[i : i + size]) for i in range(len(of) - size + 1)}
+    best = 0.0
+    for item in items:
+        size = min(10, len(item))
+        for start in range(max(1, len(own) - len(item) + 1)):
+            both = windows(item, size) & windows(own[start : start + len(item)], size)
+            best = max(best, len(both) / len(windows(item, size)))
+    return best
+
+
 @pytest.mark.parametrize("block_chars", [10**7, 300])
 def test_contamination_equals_a_window_scan(spark, docs, texts, no_docs, block_chars):
     items = [("a", " ".join(words(texts[12])[5:25])), ("b", "One"), ("c", None), (None, texts[9]), ("d", "  "), ("b", "One")]
@@ -89,18 +101,21 @@ def test_contamination_equals_a_window_scan(spark, docs, texts, no_docs, block_c
                         hit |= set(range(p, p + len(w)))
                         ids |= {item} - {None}
         assert r.n_words == len(own) and r.hit_items == sorted(ids)
+        assert r.hit_shares == [contained(own, [words(t) for i, t in items if i == item]) for item in r.hit_items]
         assert {i for s in r.hit_spans for i in range(s.start, s.end)} == hit
+    assert max(share for r in found for share in r.hit_shares) == 1
     assert decontamination.find_contamination(no_docs, benchmark).count() == 0
     assert decontamination.find_contamination(docs, benchmark.limit(0)).where("size(hit_spans) > 0").count() == 0
 
 
-def test_vector_search_equals_all_products(spark):
+@pytest.mark.parametrize("block", [4, 1000])
+def test_vector_search_equals_all_products(spark, block):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in np.round(rng.normal(size=6), 1)]) for i in range(90)]
     rows += [(200, None), (201, [1.0, None]), (202, [float("nan")] * 6), (203, rows[0][1]), (204, rows[0][1])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
     queries = table.where("vec_id % 10 = 0")
-    got = vector_search.search_top_k(queries, table, k=7, query_block=4).collect()
+    got = vector_search.search_top_k(queries, table, k=7, query_block=block, candidate_block=5 * block).collect()
     valid = {i: np.floor(256 * np.array(v)) for i, v in rows if i < 200 or i > 202}
     for q in range(0, 90, 10):
         scores = sorted((-int(v @ valid[q]), i) for i, v in valid.items() if i != q)[:7]
