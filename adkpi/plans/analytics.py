@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adkpi.operators import approx, campaigns, fitting, levels, quality, ranges, trends
+from adkpi.operators import approx, campaigns, fitting, levels, quality, ranges, summaries, trends
 from adkpi.session import run_dir
 from adkpi.sources import tables
 
@@ -180,3 +180,11 @@ def request_volume_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.kpi_change_points(_raw(spark, data_dir))
+
+
+def request_campaign_estimates(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Campaigns and spend sizes of every date-range request, from summaries written below ``out_path``."""
+    out = out_path or run_dir(spark, "spend_summaries")
+    summaries.daily_summaries(_raw(spark, data_dir)).write.parquet(f"{out}/days")
+    summaries.summary_blocks(spark.read.parquet(f"{out}/days")).write.parquet(f"{out}/blocks")
+    return summaries.request_campaign_estimates(tables.metric_requests(spark, data_dir), spark.read.parquet(f"{out}/blocks"))
