@@ -94,6 +94,8 @@ class DeliveryLoader:
             return
         micros = self._load_time(spark, batch_id)
         load_ts = F.timestamp_micros(F.lit(micros))
+        if withdrawn := self.store.withdrawn():
+            batch = batch.where(~F.col("file_name").isin(withdrawn))
         # Each line is parsed once; the file report and the typed rows both
         # come from the kept parse.
         parsed = landing.parse_all_lines(batch).persist()
