@@ -24,12 +24,23 @@ def _coalesced_key_out():
     return [F.col("date"), *[F.col(f"_k_{d}").alias(d) for d in DIMENSIONS]]
 
 
+def _spellings():
+    """Number of distinct raw dimension tuples of a match key.
+
+    They differ only in which dimensions are NULL, so each is one of 32
+    patterns and a set of them fits into one number: no row is repeated or
+    shuffled again to count them.
+    """
+    pattern = sum((F.col(d).isNull().cast("int") * (1 << i) for i, d in enumerate(DIMENSIONS)), F.lit(0))
+    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), pattern))).cast("bigint")
+
+
 def duplicate_key_report(raw: DataFrame) -> DataFrame:
     """Match keys holding two or more stored rows, keyed as the upsert matches."""
     per = _by_match_key(raw).groupBy(*MATCH_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("load_date").alias("loads"),
-        F.count_distinct(F.struct(*DIMENSIONS)).alias("spellings"),
+        F.size(F.collect_set("load_date")).cast("bigint").alias("loads"),
+        _spellings().alias("spellings"),
         F.sum("spend").alias("spend"),
     )
     return per.where(F.col("rows") >= 2).select(*_coalesced_key_out(), "rows", "loads", "spellings", "spend")
