@@ -26,3 +26,9 @@ def test_duplicate_keys(spark):
     got = {(r.country, r.device): (r.rows, r.loads, r.spellings, r.spend) for r in found.collect()}
     assert got == {("", ""): (4, 2, 3, 3.0), ("US", "mobile"): (2, 1, 1, None)}
     assert shuffles(quality.duplicate_key_report(stored(spark))) == (1, 0)
+
+
+def test_null_and_empty_spellings(spark):
+    found = quality.null_empty_key_collisions(stored(spark))
+    assert [(r.country, r.device, r.spellings, r.rows) for r in found.collect()] == [("", "", 3, 4)]
+    assert shuffles(quality.null_empty_key_collisions(stored(spark))) == (1, 0)
