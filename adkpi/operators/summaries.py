@@ -18,6 +18,8 @@ CAMPAIGN_LOG_SIZE = 13
 SPEND_SIZE = 1000
 FACTOR = 8
 WIDTHS = [FACTOR**i for i in range(6)]
+# Tasks that merge the summaries of ranges; a range is one small row, so only a fixed number keeps them apart.
+RANGE_TASKS = 256
 
 
 def daily_summaries(raw: DataFrame) -> DataFrame:
@@ -76,13 +78,16 @@ def request_campaign_estimates(requests: DataFrame, blocks: DataFrame) -> DataFr
     ranges = valid.select("start_d", "end_d").distinct().withColumn("d", days).select(
         "start_d", "end_d", F.greatest(F.unix_date("start_d"), "d.lo").alias("first"), F.least(F.unix_date("end_d"), "d.hi").alias("last")
     )
-    needed = ranges.where("first <= last").select("start_d", "end_d", F.inline(blocks_of_range("first", "last")))
-    found = needed.join(blocks, ["width", "block"]).groupBy("start_d", "end_d").agg(*merged())
+    # Sketches are large next to a range. Their number is bounded by the calendar, so they go to the ranges, which are
+    # dealt out before they are taken apart: no sketch is shuffled for a range.
+    spans = ranges.where("first <= last").select("first", "last").distinct().repartition(RANGE_TASKS, "first", "last")
+    needed = spans.select("first", "last", F.inline(blocks_of_range("first", "last")))
+    found = needed.join(F.broadcast(blocks), ["width", "block"]).groupBy("first", "last").agg(*merged())
     at = lambda q: F.when(F.col("spend_rows") > 0, F.kll_sketch_get_quantile_double("spends", F.lit(q)))
-    answers = found.select(
-        "start_d", "end_d", "spend_rows", F.hll_sketch_estimate("campaigns").cast("double").alias("campaigns_estimate"),
+    answers = ranges.join(found.select(
+        "first", "last", "spend_rows", F.hll_sketch_estimate("campaigns").cast("double").alias("campaigns_estimate"),
         at(0.5).alias("p50_spend"), at(0.9).alias("p90_spend"),
-    )
+    ), ["first", "last"]).drop("first", "last")
     return valid.join(answers, ["start_d", "end_d"], "left").select(
         "request_id", F.coalesce("spend_rows", F.lit(0)).cast("long").alias("spend_rows"),
         F.coalesce("campaigns_estimate", F.lit(0.0)).alias("campaigns_estimate"), "p50_spend", "p90_spend",

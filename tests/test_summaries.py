@@ -3,12 +3,16 @@
 import bisect
 import math
 import os
+from itertools import pairwise
 
 import pytest
 
+from adkpi.operators import summaries
 from adkpi.operators.ranges import parsed_requests
 from adkpi.plans import analytics
+from adkpi.schema import REQUESTS_SCHEMA
 from adkpi.sources import tables
+from tests.helpers import raw_rows
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
@@ -37,3 +41,15 @@ def test_every_request_is_answered_within_the_bounds(spark, data_root, name):
             numbers = bisect.bisect_left(spends, spend) + 1, bisect.bisect_right(spends, spend)
             wanted, allowed = math.ceil(q * n), max(1, 0.01 * n)
             assert numbers[0] <= numbers[1] and numbers[0] - allowed <= wanted <= numbers[1] + allowed
+
+
+def test_sketches_are_not_shuffled_for_ranges(spark, tmp_path):
+    day = lambda i: {"date": f"2025-07-{i:02}", "spend": float(i)}
+    summaries.summary_blocks(summaries.daily_summaries(raw_rows(spark, [day(i) for i in range(1, 21)]))).write.parquet(str(tmp_path / "blocks"))
+    asked = spark.createDataFrame([(1, None, "2025-07-02", "2025-07-18")], REQUESTS_SCHEMA)
+    answers = summaries.request_campaign_estimates(asked, spark.read.parquet(str(tmp_path / "blocks")))
+    assert answers.select("spend_rows", "p50_spend").first() == (17, 10.0)
+    plan = answers._jdf.queryExecution().executedPlan().toString()
+    # Merging takes its rows from the join with the summaries, without an exchange between them.
+    merging = [line for line in plan.split("\n") if "Aggregate" in line and "kll_merge_agg_double" in line]
+    assert merging and not any("Exchange" in a and "partial_kll" in b for a, b in pairwise(plan.split("\n")))
