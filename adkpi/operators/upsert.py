@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from adkpi.schema import CSV_COLUMNS, DIMENSIONS, RAW_COLUMNS
 
 MATCH_KEY = ["date", *[f"_k_{d}" for d in DIMENSIONS]]
+# Batch keys are hashed to so many slots, kept as the bits of at most 2 million numbers, which every task gets.
+KEY_SLOTS = 1 << 27
 
 
 def match_key_columns() -> list[Column]:
@@ -35,13 +37,25 @@ def batch_keys(batch: DataFrame) -> DataFrame:
     return with_match_key(batch.where(F.col("date").isNotNull())).select(MATCH_KEY).distinct()
 
 
-def anti_join_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored rows whose key no batch row matches, columns unchanged.
+def split_by_keys(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored rows with their match key: those that dated batch rows may match, and those that none does.
 
-    An equi anti-join on the coalesced key: adaptive execution broadcasts the
-    batch keys when they are small and shuffles both sides otherwise.
+    A row is set apart if no batch key has its slot.  So of a large table only
+    the first part, little more than what the batch restates, is left to be
+    shuffled for a join on the whole key.
     """
-    return with_match_key(stored).join(batch_keys(batch), MATCH_KEY, "left_anti").select(RAW_COLUMNS)
+    slot = F.pmod(F.xxhash64(*MATCH_KEY), F.lit(KEY_SLOTS))
+    placed = [F.shiftright(slot, 6).alias("_word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int")).alias("_bit")]
+    taken = with_match_key(batch.where(F.col("date").isNotNull())).select(placed).groupBy("_word").agg(F.bit_or("_bit").alias("_taken"))
+    rows = with_match_key(stored).select("*", *placed).join(F.broadcast(taken), "_word", "left")
+    near = F.coalesce(F.col("_taken").bitwiseAND(F.col("_bit")) != 0, F.lit(False))
+    return tuple(rows.where(part).drop("_word", "_bit", "_taken") for part in (near, ~near))
+
+
+def anti_join_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows whose key no batch row matches, columns unchanged."""
+    near, others = split_by_keys(stored, batch)
+    return others.select(RAW_COLUMNS).unionByName(near.join(batch_keys(batch), MATCH_KEY, "left_anti").select(RAW_COLUMNS))
 
 
 def with_lineage(batch: DataFrame, load_ts, source_col: str = "file_name") -> DataFrame:
