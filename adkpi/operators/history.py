@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adkpi.operators.upsert import MATCH_KEY, delivery_order, with_match_key
+from adkpi.operators.upsert import MATCH_KEY, delivery_order, split_by_keys, with_match_key
 from adkpi.schema import CSV_COLUMNS
 
 HISTORY_COLUMNS = [*CSV_COLUMNS, "source_file_name", "valid_from", "valid_to", "replaced_by"]
@@ -41,7 +41,9 @@ def row_history(stored: DataFrame, batch: DataFrame) -> DataFrame:
             F.col("next.file_name").alias("replaced_by"),
         ]
 
-    kept = with_match_key(stored).join(first, MATCH_KEY, "left").select(columns("source_file_name", "load_date"))
+    near, others = split_by_keys(stored, batch)
+    others = others.withColumn("next", F.lit(None).cast(first.schema["next"].dataType))
+    kept = near.join(first, MATCH_KEY, "left").unionByName(others).select(columns("source_file_name", "load_date"))
     return kept.unionByName(added.join(steps, [*MATCH_KEY, "delivery"], "left").select(columns("file_name", "arrived_at")))
 
 
