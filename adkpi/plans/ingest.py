@@ -78,14 +78,17 @@ def upsert_batch(
     and all their rows are added.
     """
     load_ts = load_ts if load_ts is not None else now_utc()
-    # The batch rows feed the date lookup and the write; keep them for both.
+    # The batch rows feed the date lookup and the write; keep them for both. A caller that keeps them already goes on using them.
+    kept_before = batch.storageLevel.useDisk or batch.storageLevel.useMemory
     batch = batch.persist()
     rows = (upsert.latest_delivery_rows(batch) if sequential else batch).persist()
     try:
         return len(replace_in_store(store, rows, load_ts, load_id, initial))
     finally:
-        rows.unpersist()
-        batch.unpersist()
+        if sequential or not kept_before:
+            rows.unpersist()
+        if not kept_before:
+            batch.unpersist()
 
 
 # ---- read-only jobs over landed lines ---------------------------------------

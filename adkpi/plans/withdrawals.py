@@ -16,9 +16,9 @@ from adkpi.session import run_dir
 from adkpi.sources import landing, tables
 
 
-def first_accepted(lines: DataFrame) -> str | None:
-    """Name of the earliest delivery without an invalid value (arrival time, then file name)."""
-    row = landing.file_report(lines).where("valid").orderBy("arrived_at", "file_name").select("file_name").first()
+def first_accepted(report: DataFrame) -> str | None:
+    """Name of the earliest delivery of a file report without an invalid value (arrival time, then file name)."""
+    row = report.where("valid").orderBy("arrived_at", "file_name").select("file_name").first()
     return row["file_name"] if row else None
 
 
@@ -62,14 +62,16 @@ def withdraw_delivery(spark: SparkSession, data_dir: str, file_name: str | None
     A table that does not exist yet is first made by applying every landed delivery.
     """
     store, initial = SpendStore(spark, store_path or run_dir(spark, "ads_spend_raw")), tables.ads_spend_raw(spark, data_dir)
-    lines = tables.spend_csv_lines(spark, data_dir)
-    batch = landing.typed_rows(lines).persist()
+    # Each line is parsed once, for the report and for the rows.
+    parsed = landing.parse_all_lines(tables.spend_csv_lines(spark, data_dir)).persist()
+    batch = landing.typed_of_parsed(parsed.where("is_data").drop("is_data")).persist()
     try:
         if not store.exists():
             upsert_batch(store, batch, sequential=True, initial=initial)
-        name = file_name or first_accepted(lines)
+        name = file_name or first_accepted(landing.report_of_parsed(parsed))
         if name is not None:
             withdraw_from_store(store, initial, batch, name)
     finally:
         batch.unpersist()
+        parsed.unpersist()
     return store.read()

@@ -1,6 +1,8 @@
 """Stored rows that no delivery restates are set apart before the join; all rows are made up for the tests."""
 
 from adkpi.operators import upsert
+from adkpi.plans.ingest import upsert_batch
+from adkpi.plans.store import SpendStore
 from tests.helpers import LOAD, raw_rows
 
 
@@ -12,3 +14,10 @@ def test_only_rows_near_a_batch_key_are_left_to_join(spark):
     stored = raw_rows(spark, [{"date": "2025-07-01", "campaign": f"c{i}", "country": None} for i in range(200)] + [{"date": None, "campaign": "c7"}])
     near, others = upsert.split_by_keys(stored, delivery(spark, [{"date": "2025-07-01", "campaign": "c7", "country": ""}, {"campaign": "c7"}]))
     assert [r.campaign for r in near.collect()] == ["c7"] and others.count() == 200
+
+
+def test_a_load_leaves_rows_kept_that_its_caller_keeps(spark, tmp_path):
+    batch = delivery(spark, [{"date": "2025-07-01"}]).persist()
+    upsert_batch(SpendStore(spark, str(tmp_path / "store")), batch, sequential=True)
+    assert batch.storageLevel.useMemory
+    batch.unpersist()
