@@ -37,9 +37,11 @@ def incremental_ingest(
 def streaming_kpi_daily(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep daily KPIs current while deliveries land; only touched dates are rewritten."""
     work = work_dir or run_dir(spark, "streaming_kpi_daily")
-    store = open_store(spark, data_dir, os.path.join(work, "ads_spend_raw"))
-    kpi = ingest.KpiTable(spark, os.path.join(work, "kpi_daily")).create(store.read())
-    ingest.start_incremental_ingest(ingest.landed_lines_stream(spark, data_dir), store, work, kpi)
+    store, initial = SpendStore(spark, os.path.join(work, "ads_spend_raw")), tables.ads_spend_raw(spark, data_dir)
+    # The first load writes the stored table, with its own rows applied; the KPIs begin with the rows before it.
+    kpi = ingest.KpiTable(spark, os.path.join(work, "kpi_daily")).create(store.read() if store.exists() else initial)
+    ingest.start_incremental_ingest(ingest.landed_lines_stream(spark, data_dir), store, work, kpi, initial=initial)
+    store.create(initial)
     return kpi.read()
 
 
