@@ -5,6 +5,10 @@
 compose, so every KPI model aggregates the stored rows directly instead of
 stacking one aggregate on another: Spark then runs one partial aggregate per
 task and a single shuffle of small per-key partial sums.
+
+At the grain of the fact table nearly every stored row is a group of its own.
+A partial aggregate before the shuffle would only hold all rows of a task in
+memory, so rows go to the task of their key first and are summed there.
 """
 
 from collections.abc import Sequence
@@ -16,6 +20,11 @@ from adkpi.functions.measures import kpi_columns, revenue
 from adkpi.schema import BUSINESS_KEY, MEASURES
 
 
+def rows_by_key(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Business key and measures of the stored rows, those of one key in one partition."""
+    return raw.select(*BUSINESS_KEY, *measures).repartition(*BUSINESS_KEY)
+
+
 def kpi_by(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spend, conversions, revenue, CAC and ROAS per group of ``keys``.
 
@@ -32,7 +41,7 @@ def kpi_by(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fact_ads_daily(raw: DataFrame) -> DataFrame:
     """The four measures summed per (date, five dimensions), with revenue."""
-    return raw.groupBy(*BUSINESS_KEY).agg(*[F.sum(m).alias(m) for m in MEASURES]).select(
+    return rows_by_key(raw).groupBy(*BUSINESS_KEY).agg(*[F.sum(m).alias(m) for m in MEASURES]).select(
         *BUSINESS_KEY, *MEASURES, revenue("conversions").alias("revenue")
     )
 

@@ -34,6 +34,12 @@ def test_kpi_daily_is_one_partial_and_one_final_aggregate(spark, folder):
     assert p.count("HashAggregate") == 2 and p.count("Exchange") == 1
 
 
+def test_the_fact_grain_is_summed_after_the_shuffle_only(spark, folder):
+    for fact in (reports.fact_ads_daily(spark, folder),):
+        p = plan(fact)
+        assert p.count("Exchange") == 1 and "HashAggregate" not in p.split("Exchange")[1]
+
+
 def test_top_k_per_day_limits_before_the_shuffle(spark, folder):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
