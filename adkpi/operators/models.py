@@ -48,7 +48,7 @@ def fact_ads_daily(raw: DataFrame) -> DataFrame:
 
 def fact_kpi_ratios(raw: DataFrame) -> DataFrame:
     """CAC and ROAS at the grain of the daily fact table."""
-    return kpi_by(raw, BUSINESS_KEY)
+    return kpi_by(rows_by_key(raw, ["spend", "conversions"]), BUSINESS_KEY)
 
 
 def kpi_daily(raw: DataFrame) -> DataFrame:
