@@ -21,11 +21,13 @@ from adkpi.sources.tables import table_path
 
 _REVENUE = f"CAST(SUM(conversions) AS DOUBLE) * {REVENUE_PER_CONVERSION}D"
 
-# Query text of each model; {source} is the stored table.
+# Query text of each model; {source} is the stored table.  Rows of the fact model go to the task of their key before
+# they are summed, as in ``models.fact_ads_daily``.
 DEFINITIONS = {
     "fact_ads_daily": (
         f"SELECT {', '.join(BUSINESS_KEY)}, {', '.join(f'SUM({m}) AS {m}' for m in MEASURES)}, {_REVENUE} AS revenue "
-        f"FROM {{source}} GROUP BY {', '.join(BUSINESS_KEY)}"
+        f"FROM (SELECT /*+ REPARTITION({', '.join(BUSINESS_KEY)}) */ {', '.join([*BUSINESS_KEY, *MEASURES])} FROM {{source}}) "
+        f"GROUP BY {', '.join(BUSINESS_KEY)}"
     ),
     "kpi_daily": (
         f"SELECT date, SUM(spend) AS spend, SUM(conversions) AS conversions, {_REVENUE} AS revenue, "

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from adkpi.plans import analytics, ingest, reports
+from adkpi.plans import analytics, ingest, published, reports
 
 
 def plan(df) -> str:
@@ -34,8 +34,11 @@ def test_kpi_daily_is_one_partial_and_one_final_aggregate(spark, folder):
     assert p.count("HashAggregate") == 2 and p.count("Exchange") == 1
 
 
-def test_the_fact_grain_is_summed_after_the_shuffle_only(spark, folder):
-    for fact in (reports.fact_ads_daily(spark, folder),):
+def test_the_fact_grain_is_summed_after_the_shuffle_only(spark, folder, tmp_path):
+    published.publish_models(spark, os.path.join(folder, "ads_spend_raw.parquet"), str(tmp_path))
+    reader = spark.newSession()
+    published.use_published_models(reader, str(tmp_path))
+    for fact in (reports.fact_ads_daily(spark, folder), reports.fact_kpi_ratios(spark, folder), reader.table("fact_ads_daily")):
         p = plan(fact)
         assert p.count("Exchange") == 1 and "HashAggregate" not in p.split("Exchange")[1]
 
