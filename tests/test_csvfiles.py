@@ -81,3 +81,13 @@ def test_an_export_loads_whole_or_not_at_all(spark, small_blocks):
 
 def test_an_empty_export_loads_nothing(spark):
     assert ingest.load_export(spark, written({"a.csv": "header only\n"})).count() == 0
+
+
+def test_numbering_leaves_lines_where_they_are(spark, small_blocks):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = csvfiles.read_lines(spark, written({"a.csv": "h\n" + "1,2\n" * 200}))
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.line_no for r in lines.collect()) == [*range(1, 202)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
